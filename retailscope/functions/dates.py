@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 # Accepted invoice_date layouts, tried in this order.
 INVOICE_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
 
+# Cheap shape tests that pick the layout before the parser runs, so rows of one
+# layout never go through the other layout's failure path.
+LAYOUT_SHAPES = {
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "M/d/yyyy H:mm": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
+}
+
 
 def parse_local_datetime(text: Column, formats=INVOICE_DATE_FORMATS) -> Column:
     """Parse text into ``timestamp_ntz`` with the first layout that fits, else null.
@@ -23,6 +30,8 @@ def parse_local_datetime(text: Column, formats=INVOICE_DATE_FORMATS) -> Column:
     parsed = None
     for fmt in formats:
         fits = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+        if fmt in LAYOUT_SHAPES:
+            fits = text.rlike(LAYOUT_SHAPES[fmt]) & fits
         value = F.to_timestamp_ntz(text, F.lit(fmt))
         parsed = F.when(fits, value) if parsed is None else parsed.when(fits, value)
     return parsed

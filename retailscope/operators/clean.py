@@ -50,12 +50,13 @@ def clean_invoice_lines(raw: DataFrame, formats=INVOICE_DATE_FORMATS, prefix: st
     """
     keep = keep_condition(prefix)
     text = F.col("invoice_date")
-    parsed = parse_local_datetime(text, formats)
+    parsed = F.col("__parsed")
     checked = F.when(
         keep & text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable invoice_date: "), text)),
     ).otherwise(parsed)
-    return raw.filter(keep).select(
+    kept = raw.filter(keep).withColumn("__parsed", parse_local_datetime(text, formats))
+    return kept.select(
         "invoice_no",
         "stock_code",
         "description",

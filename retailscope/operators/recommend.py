@@ -10,6 +10,8 @@ popular-item cap, which is what allows the few broadcasts below.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ HEATMAP_ITEMS = 20
 def popular_items(clean: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> DataFrame:
     """``(rank, description, lines)``: items with the most clean lines, ties by name."""
     totals = clean.filter(F.col("description").isNotNull()).groupBy("description").agg(F.count(F.lit(1)).alias("lines"))
+    return rank_popular(totals, max_items)
+
+
+def rank_popular(totals: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> DataFrame:
+    """Rank ``(description, lines)`` totals; keep the ``max_items`` best."""
     order = [F.col("lines").desc(), F.col("description").asc()]
     if max_items is not None:
         totals = totals.orderBy(*order).limit(max_items)
@@ -138,33 +145,44 @@ def similarity_heatmap(edges: DataFrame, ids: DataFrame, top: int = HEATMAP_ITEM
 def top_similar_items(edges: DataFrame, ids: DataFrame, top_n: int = TOP_N, max_items: int | None = POPULAR_ITEM_CAP) -> DataFrame:
     """``(item, rank, recommended, similarity, co_buyers)``: the ``top_n`` best candidates per item.
 
-    Candidates are all other items; one without a shared buyer scores 0.  The
-    sparse edges only hold shared-buyer pairs, so the first ``top_n + 1``
-    items in name order are added as zero candidates for every item: after
-    removing the item itself and its real neighbours they always fill any
-    list shorter than ``top_n`` exactly as a dense ranking would.
+    Candidates are all other items; one without a shared buyer scores 0.
+    Real neighbours are ranked first with ``row_number() <= top_n``, which
+    Spark evaluates as a partial per-partition group limit before the shuffle,
+    so only ``top_n`` edges per item and task move.  The sparse edges hold only
+    shared-buyer pairs, so the first ``top_n + 1`` items in name order are
+    then added as zero candidates: after removing the item itself and its real
+    neighbours they always complete any list shorter than ``top_n`` exactly as
+    a dense ranking would.
     """
+    positions = _bounded(ids.select(F.col("item").alias("other"), F.col("position").alias("other_position")), max_items)
+    order = [F.col("key_whole").desc(), F.col("key_fraction").desc(), F.col("other_position").asc()]
+    real = (
+        edges.select("item", "other", "co_buyers", "similarity", "key_whole", "key_fraction")
+        .join(positions, "other")
+        .withColumn("r", F.row_number().over(Window.partitionBy("item").orderBy(*order)))
+        .filter(F.col("r") <= top_n)
+        .drop("r")
+    )
     pad_ids = ids.filter(F.col("position") <= top_n + 1).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "item"))), lambda s: s["item"]).alias("p")
     ).scalar()
-    pads = ids.select("item", F.explode(pad_ids).alias("other")).filter(F.col("item") != F.col("other")).select(
-        "item", "other", F.lit(0).cast("bigint").alias("co_buyers"), F.lit(0.0).alias("similarity"),
-        F.lit(0).cast("bigint").alias("key_whole"), F.lit(0.0).alias("key_fraction"),
+    pads = (
+        ids.select("item", F.explode(pad_ids).alias("other"))
+        .filter(F.col("item") != F.col("other"))
+        .select(
+            "item", "other", F.lit(0).cast("bigint").alias("co_buyers"), F.lit(0.0).alias("similarity"),
+            F.lit(0).cast("bigint").alias("key_whole"), F.lit(0.0).alias("key_fraction"),
+        )
+        .join(positions, "other")
     )
-    real = edges.select("item", "other", "co_buyers", "similarity", "key_whole", "key_fraction")
     candidates = real.unionByName(pads).groupBy("item", "other").agg(
         F.max("co_buyers").alias("co_buyers"), F.max("similarity").alias("similarity"),
         F.max("key_whole").alias("key_whole"), F.max("key_fraction").alias("key_fraction"),
+        F.first("other_position").alias("other_position"),
+    )
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(*order))).filter(
+        F.col("rank") <= top_n
     )
-    positions = _bounded(ids.select(F.col("item").alias("other"), F.col("position").alias("other_position")), max_items)
-    ranked = candidates.join(positions, "other").withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("item").orderBy(
-                F.col("key_whole").desc(), F.col("key_fraction").desc(), F.col("other_position").asc()
-            )
-        ),
-    ).filter(F.col("rank") <= top_n)
     return _named(ranked, ids, max_items).select(
         F.col("item_name").alias("item"), "rank", F.col("other_name").alias("recommended"), "similarity", "co_buyers"
     )
@@ -196,44 +214,97 @@ def lookup_recommendations(requests: DataFrame, recommendations: DataFrame, boun
     return join_bounded(req, lists, "lookup_key", "left", bound).select("request_id", "item", "rank", "recommended")
 
 
+def _basket_kernel(sim: np.ndarray, top_n: int):
+    """Per task: scores = B @ S for blocks of whole customers, bought items masked, best ``top_n`` kept."""
+    n = sim.shape[0]
+
+    def score_block(customers, items, owner):
+        b = np.zeros((len(customers), n))
+        b[owner, items] = 1.0
+        scores = b @ sim
+        scores[b > 0] = 0.0
+        out = []
+        for row, cust in enumerate(customers):
+            s = scores[row]
+            cand = np.flatnonzero(s > 0)
+            if len(cand) == 0:
+                continue
+            # Ties on the rounded score are broken by item id order, which the caller maps to name order.
+            key = np.round(s[cand], 9)
+            order = np.lexsort((cand, -key))[:top_n]
+            for rank, j in enumerate(order, start=1):
+                out.append((cust, rank, int(cand[j]), float(s[cand[j]])))
+        return out
+
+    def run(batches):
+        carry = pd.DataFrame(columns=["customer_id", "item"])
+        rows = []
+        for pdf in batches:
+            pdf = pd.concat([carry, pdf], ignore_index=True) if len(carry) else pdf
+            if len(pdf) == 0:
+                continue
+            last = pdf["customer_id"].iloc[-1]
+            done = pdf[pdf["customer_id"] != last]
+            carry = pdf[pdf["customer_id"] == last]
+            rows += _score_frame(done, score_block)
+        rows += _score_frame(carry, score_block)
+        yield pd.DataFrame(rows, columns=["customer_id", "rank", "cand", "score"])
+
+    return run
+
+
+def _score_frame(pdf: pd.DataFrame, score_block, block: int = 1024) -> list:
+    if len(pdf) == 0:
+        return []
+    codes, customers = pd.factorize(pdf["customer_id"], sort=False)
+    items = pdf["item"].to_numpy(np.int64)
+    out = []
+    for lo in range(0, len(customers), block):
+        sel = (codes >= lo) & (codes < lo + block)
+        out += score_block(list(customers[lo:lo + block]), items[sel], codes[sel] - lo)
+    return out
+
+
 def customer_basket_recommendations(
     pairs: DataFrame, edges: DataFrame, ids: DataFrame, top_n: int = TOP_N, max_items: int | None = POPULAR_ITEM_CAP
 ) -> DataFrame:
     """Per customer, the ``top_n`` unbought items with the highest summed similarity to their basket.
 
-    Each item's neighbour list is packed into one array (at most cap^2
-    entries in all) and broadcast, so the expansion happens inside the tasks
-    that already hold whole customers; the per-(customer, candidate) sums
-    then combine map-side and nothing larger than the result is shuffled.
+    The item similarity matrix is bounded by the popular-item cap (at most
+    cap x cap values), so it is gathered once and broadcast; every task then
+    scores blocks of whole customers with one matrix product, masks what they
+    bought and keeps the best ``top_n``.  Only result rows are shuffled.  Item
+    ids are re-numbered in name order first so that ties resolve by name.
     """
-    neighbours = edges.groupBy("item").agg(F.collect_list(F.struct("other", "similarity")).alias("nbrs"))
-    if max_items is not None:
-        neighbours = F.broadcast(neighbours)
-    basket = pairs.select("customer_id", "item").repartition("customer_id")
-    bought = basket.select("customer_id", F.col("item").alias("cand"), F.lit(1).alias("bought"), F.lit(0.0).alias("s"))
-    reached = basket.join(neighbours, "item").select("customer_id", F.explode("nbrs").alias("n")).select(
-        "customer_id", F.col("n.other").alias("cand"), F.lit(0).alias("bought"), F.col("n.similarity").alias("s")
-    )
-    scores = (
-        bought.unionByName(reached)
-        .groupBy("customer_id", "cand")
-        .agg(F.max("bought").alias("bought"), F.sum("s").alias("score"))
-        .filter((F.col("bought") == 0) & (F.col("score") > 0))
+    if max_items is None:
+        raise ValueError("basket scoring needs the popular-item cap to bound the similarity matrix")
+    by_name = ids.select("item", (F.col("position") - 1).alias("slot"), "description")
+    slot_rows = by_name.select("item", "slot").collect()
+    slot_of = {r["item"]: r["slot"] for r in slot_rows}
+    n = len(slot_rows)
+    sim = np.zeros((n, n))
+    table = edges.select("item", "other", "similarity").toPandas()
+    if len(table):
+        rows = table["item"].map(slot_of).to_numpy(np.int64)
+        cols = table["other"].map(slot_of).to_numpy(np.int64)
+        sim[rows, cols] = table["similarity"].to_numpy(float)
+    spark = pairs.sparkSession
+    shared = spark.sparkContext.broadcast(sim)
+
+    def kernel(batches):
+        yield from _basket_kernel(shared.value, top_n)(batches)
+
+    slots = F.broadcast(by_name.select("item", "slot"))
+    basket = (
+        pairs.join(slots, "item").select("customer_id", F.col("slot").alias("item"))
+        .repartition("customer_id").sortWithinPartitions("customer_id")
     )
-    positions = _bounded(ids.select(F.col("item").alias("cand"), "position", F.col("description").alias("name")), max_items)
-    ranked = scores.join(positions, "cand").withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), F.col("position").asc())
-        ),
-    ).filter(F.col("rank") <= top_n)
-    return ranked.select("customer_id", "rank", F.col("name").alias("item"), "score")
+    scored = basket.mapInPandas(kernel, "customer_id string, rank int, cand int, score double")
+    names = F.broadcast(by_name.select(F.col("slot").alias("cand"), F.col("description").alias("item")))
+    return scored.join(names, "cand").select("customer_id", "rank", "item", "score")
 
 
-def recommendation_model(clean: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> dict[str, DataFrame]:
-    """All intermediate tables of the recommender, lazily defined from clean lines."""
-    popular = popular_items(clean, max_items)
-    matrix = item_customer_matrix(clean, popular, max_items)
+def _model_from(popular: DataFrame, matrix: DataFrame, max_items: int | None) -> dict[str, DataFrame]:
     pairs = item_buyer_pairs(matrix)
     ids = item_ids(popular)
     coded = coded_pairs(pairs, ids, max_items)
@@ -246,6 +317,27 @@ def recommendation_model(clean: DataFrame, max_items: int | None = POPULAR_ITEM_
     }
 
 
+def recommendation_model(clean: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> dict[str, DataFrame]:
+    """All intermediate tables of the recommender, lazily defined from clean lines."""
+    popular = popular_items(clean, max_items)
+    return _model_from(popular, item_customer_matrix(clean, popular, max_items), max_items)
+
+
+def recommendation_model_from_interactions(interactions: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> dict[str, DataFrame]:
+    """The same tables from a maintained ``(description, customer_id, lines, units)`` interaction table.
+
+    Line counts per item and mean quantities per cell follow from the
+    per-cell sums, so a refresh never has to rescan the raw lines.
+    """
+    totals = interactions.groupBy("description").agg(F.sum("lines").alias("lines"))
+    popular = rank_popular(totals, max_items)
+    cells = join_bounded(interactions, popular.select("description"), "description", "left_semi", max_items)
+    matrix = cells.select(
+        "description", "customer_id", (F.col("units") / F.col("lines")).alias("mean_quantity"), "lines"
+    )
+    return _model_from(popular, matrix, max_items)
+
+
 # Reference SQL (DuckDB) for the queries of this module.
 RECOMMENDER_CTE = f"""{CLEAN_LINES_CTE},
 pop AS (

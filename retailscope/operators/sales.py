@@ -37,18 +37,27 @@ def top_products_by_units(clean: DataFrame, n: int = 10) -> DataFrame:
     return _ranked_top(totals, "description", "units", n)
 
 
-def monthly_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue per calendar month labelled by month end, empty months as zero.
-
-    The month spine is generated from the first and last month of the
-    aggregate itself (a handful of rows), stepping through month starts so
-    that month ends never drift.
-    """
-    monthly = (
+def monthly_totals(clean: DataFrame) -> DataFrame:
+    """``(month_start, revenue)`` for months with dated clean lines."""
+    return (
         clean.filter(F.col("invoice_date").isNotNull())
         .groupBy(F.trunc(F.to_date("invoice_date"), "month").alias("month_start"))
         .agg(F.sum("total_price").alias("revenue"))
     )
+
+
+def monthly_revenue(clean: DataFrame) -> DataFrame:
+    """Revenue per calendar month labelled by month end, empty months as zero."""
+    return fill_month_spine(monthly_totals(clean))
+
+
+def fill_month_spine(monthly: DataFrame) -> DataFrame:
+    """``(month_end, revenue)`` for every month between the first and last, zero where absent.
+
+    The spine is generated from the first and last month of the monthly
+    totals themselves (a handful of rows), stepping through month starts so
+    that month ends never drift.
+    """
     spine = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
@@ -182,3 +191,10 @@ PRODUCT_MONTHLY_DEMAND_SQL = f"""WITH {CLEAN_LINES_CTE}
 SELECT description, last_day(invoice_date::DATE) AS month_end, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(total_price) AS DECIMAL(38,4)) AS revenue, count(DISTINCT customer_id) AS customers
 FROM clean_lines WHERE description IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1, 2"""
+
+COUNTRY_LINE_COUNTS_SQL = f"""WITH {CLEAN_LINES_CTE}
+SELECT country, count(*) AS lines FROM clean_lines WHERE country IS NOT NULL GROUP BY country"""
+
+PRODUCT_UNITS_SQL = f"""WITH {CLEAN_LINES_CTE}
+SELECT description, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines
+FROM clean_lines WHERE description IS NOT NULL GROUP BY description"""

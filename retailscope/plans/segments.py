@@ -161,7 +161,7 @@ def choose_k_by_silhouette(spark: SparkSession, data_dir: str, ks=range(2, 9)) -
     rows = []
     for k, run in sorted(fits.items()):
         centres = kmeans.centres_frame(spark, run.centres)
-        assigned = segment.assign_to_centres(z, centres)
+        assigned = segment.assign_to_centres(z, centres, keep=("customer_id", *segment.COORDS))
         score = silhouette.silhouette_sampled(assigned).collect()[0]["silhouette"]
         rows.append((int(k), float(run.inertia), float(score)))
     best_k = max(rows, key=lambda r: (r[2], -r[0]))[0]

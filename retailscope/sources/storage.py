@@ -94,7 +94,16 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class SavedTable:
-    """A table folder with versioned, atomically committed contents."""
+    """A table folder with versioned, atomically committed contents.
+
+    A version holds one or more named parts (for example a list table and the
+    catalogue it belongs to); all parts of a version are published by one
+    commit, so readers never combine parts of different versions.  A part is
+    a list of data folders, which lets a version append to its predecessor
+    without rewriting it.
+    """
+
+    DEFAULT_PART = "data"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -114,18 +123,44 @@ class SavedTable:
     def committed_batches(self) -> list:
         return [c["batch"] for c in self._commits() if c.get("batch") is not None]
 
-    def read(self) -> DataFrame:
-        head = self.latest()
+    def is_committed(self, batch) -> bool:
+        return batch in self.committed_batches()
+
+    def before(self, batch) -> dict | None:
+        """Latest version produced by a batch ordered before ``batch`` (or without a batch)."""
+        older = [c for c in self._commits() if c.get("batch") is None or c["batch"] < batch]
+        return max(older, key=lambda c: c["version"]) if older else None
+
+    def parts(self, commit: dict | None = None) -> list[str]:
+        head = commit or self.latest()
+        return sorted(head["parts"]) if head else []
+
+    def read(self, part: str = DEFAULT_PART, commit: dict | None = None) -> DataFrame:
+        head = commit or self.latest()
         if head is None:
             raise FileNotFoundError(f"saved table has no committed version: {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{head['data']}")
+        if part not in head["parts"]:
+            raise FileNotFoundError(f"saved table {self.path} has no part '{part}'")
+        return self.spark.read.parquet(*[f"{self.path}/{d}" for d in head["parts"][part]])
 
-    def commit(self, df: DataFrame, batch=None) -> int:
-        """Write ``df`` as the next version and publish it atomically; returns the version."""
+    def commit_parts(self, parts: dict[str, DataFrame], batch=None, base: dict | None = None, append: bool = False) -> int:
+        """Write the parts and publish them as the next version; returns the version.
+
+        With ``append`` each part's folders are added to those of ``base``
+        (default: the latest version) instead of replacing them.
+        """
         head = self.latest()
         version = 1 if head is None else head["version"] + 1
-        data = f"data-{version:012d}-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path}/{data}")
-        record = {"version": version, "batch": batch, "data": data}
+        base = base if base is not None else head
+        written = {}
+        for name, df in parts.items():
+            folder = f"data-{version:012d}-{name}-{uuid.uuid4().hex}"
+            df.write.parquet(f"{self.path}/{folder}")
+            previous = base["parts"].get(name, []) if (append and base) else []
+            written[name] = previous + [folder]
+        record = {"version": version, "batch": batch, "parts": written}
         _create_file(self.spark, f"{self.path}/_commits/{version:012d}.json", json.dumps(record))
         return version
+
+    def commit(self, df: DataFrame, batch=None, base: dict | None = None, append: bool = False) -> int:
+        return self.commit_parts({self.DEFAULT_PART: df}, batch=batch, base=base, append=append)
