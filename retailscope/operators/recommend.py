@@ -283,11 +283,13 @@ def customer_basket_recommendations(
     slot_of = {r["item"]: r["slot"] for r in slot_rows}
     n = len(slot_rows)
     sim = np.zeros((n, n))
-    table = edges.select("item", "other", "similarity").toPandas()
-    if len(table):
-        rows = table["item"].map(slot_of).to_numpy(np.int64)
-        cols = table["other"].map(slot_of).to_numpy(np.int64)
-        sim[rows, cols] = table["similarity"].to_numpy(float)
+    table = edges.select("item", "other", "similarity").toArrow()
+    if table.num_rows:
+        lookup = np.full(max(slot_of) + 1, -1, dtype=np.int64)
+        lookup[list(slot_of)] = list(slot_of.values())
+        rows = lookup[table.column("item").to_numpy()]
+        cols = lookup[table.column("other").to_numpy()]
+        sim[rows, cols] = table.column("similarity").to_numpy()
     spark = pairs.sparkSession
     shared = spark.sparkContext.broadcast(sim)
 
@@ -317,10 +319,22 @@ def _model_from(popular: DataFrame, matrix: DataFrame, max_items: int | None) ->
     }
 
 
+def interactions(clean: DataFrame) -> DataFrame:
+    """``(description, customer_id, lines, units)`` per purchased cell, null descriptions left out.
+
+    One partial aggregate over the lines; every recommender table follows
+    from it, so the lines are scanned once.
+    """
+    return (
+        clean.filter(F.col("description").isNotNull())
+        .groupBy("description", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    )
+
+
 def recommendation_model(clean: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> dict[str, DataFrame]:
     """All intermediate tables of the recommender, lazily defined from clean lines."""
-    popular = popular_items(clean, max_items)
-    return _model_from(popular, item_customer_matrix(clean, popular, max_items), max_items)
+    return recommendation_model_from_interactions(interactions(clean), max_items)
 
 
 def recommendation_model_from_interactions(interactions: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> dict[str, DataFrame]:

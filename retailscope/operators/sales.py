@@ -54,19 +54,20 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
 def fill_month_spine(monthly: DataFrame) -> DataFrame:
     """``(month_end, revenue)`` for every month between the first and last, zero where absent.
 
-    The spine is generated from the first and last month of the monthly
-    totals themselves (a handful of rows), stepping through month starts so
-    that month ends never drift.
+    The monthly totals (one row per calendar month, so bounded by the date
+    span, not by the data) are packed into a single map; the spine steps
+    through month starts from the first to the last month and looks each one
+    up.  No second pass over the lines and no join is needed.
     """
-    spine = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    packed = monthly.agg(
+        F.map_from_entries(F.collect_list(F.struct("month_start", "revenue"))).alias("by_month"),
+        F.min("month_start").alias("lo"),
+        F.max("month_start").alias("hi"),
     )
-    return (
-        spine.join(monthly, "month_start", "left")
-        .select(
-            F.last_day("month_start").alias("month_end"),
-            F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue"),
-        )
+    spine = packed.select("by_month", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    return spine.select(
+        F.last_day("month_start").alias("month_end"),
+        F.coalesce(F.col("by_month")[F.col("month_start")], F.lit(0)).cast("decimal(38,4)").alias("revenue"),
     )
 
 

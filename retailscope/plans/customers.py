@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import features
 from retailscope.plans.common import clean_lines
+from retailscope.sources.storage import work_root
 
 # Moment of the historical feature snapshot used for back-testing.
 AS_OF = dt.datetime(2023, 7, 1, 0, 0, 0)
@@ -25,8 +26,19 @@ def customer_rfm_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.customer_rfm_as_of(clean_lines(spark, data_dir), AS_OF)
 
 
+def materialized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer RFM written once to the shared checkpoint folder.
+
+    Jobs that read the features in several branches (bounds and counts of a
+    histogram, scaler and z-scores) then scan the lines once instead of once
+    per branch.
+    """
+    work_root(spark)
+    return features.customer_rfm(clean_lines(spark, data_dir)).checkpoint(eager=True)
+
+
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.rfm_histograms(features.customer_rfm(clean_lines(spark, data_dir)))
+    return features.rfm_histograms(materialized_rfm(spark, data_dir))
 
 
 def approx_customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +50,4 @@ def rfm_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.standardized_rfm(features.customer_rfm(clean_lines(spark, data_dir)))
+    return features.standardized_rfm(materialized_rfm(spark, data_dir))

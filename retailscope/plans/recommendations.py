@@ -8,11 +8,27 @@ from pyspark.sql import functions as F
 from retailscope.operators import recommend as rec
 from retailscope.plans.common import clean_lines
 from retailscope.sources import artifacts
-from retailscope.sources.storage import new_run_dir
+from retailscope.sources.storage import new_run_dir, work_root
 from retailscope.sources.tables import read_product_requests
 
 
 def _model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Recommender tables from one scan of the lines.
+
+    The interaction aggregate and the similarity edges are each used by
+    several later steps, so both are reliably checkpointed to the shared
+    checkpoint folder: later steps read them back instead of recomputing,
+    and their lineage is cut.
+    """
+    work_root(spark)
+    cells = rec.interactions(clean_lines(spark, data_dir)).checkpoint(eager=True)
+    model = rec.recommendation_model_from_interactions(cells)
+    model["edges"] = model["edges"].checkpoint(eager=True)
+    return model
+
+
+def _light_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The item tables without similarities (nothing is materialised)."""
     return rec.recommendation_model(clean_lines(spark, data_dir))
 
 
@@ -21,12 +37,11 @@ def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
-    return rec.item_customer_matrix(clean, rec.popular_items(clean))
+    return _light_model(spark, data_dir)["matrix"]
 
 
 def item_buyer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir)["pairs"]
+    return _light_model(spark, data_dir)["pairs"]
 
 
 def item_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

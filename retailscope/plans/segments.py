@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.operators import features, kmeans, segment, silhouette
-from retailscope.plans.common import clean_lines
+from retailscope.plans.customers import materialized_rfm
 from retailscope.sources import artifacts
 from retailscope.sources.storage import new_run_dir, work_root
 from retailscope.sources.tables import read_score_requests, read_segment_actions
@@ -34,7 +34,7 @@ def stand_in_centres(spark: SparkSession) -> DataFrame:
 
 
 def _rfm_and_scaler(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rfm = features.customer_rfm(clean_lines(spark, data_dir))
+    rfm = materialized_rfm(spark, data_dir)
     return rfm, features.rfm_scaler(rfm)
 
 
