@@ -59,7 +59,7 @@ def customer_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
 
 def customer_rfm_as_of(clean: DataFrame, as_of: dt.datetime) -> DataFrame:
     """RFM as it stood at ``as_of`` (no zone): only dated lines strictly before it count."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = F.to_timestamp_ntz(F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")), F.lit("yyyy-MM-dd HH:mm:ss"))
     history = clean.filter(F.col("invoice_date") < cutoff)
     return customer_rfm(history, snapshot=cutoff)
 
