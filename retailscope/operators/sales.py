@@ -96,7 +96,13 @@ def histogram(values: DataFrame, value: str, bins: int = 30, group: str | None =
     stats = values.groupBy(*keys).agg(F.min(x).alias("lo0"), F.max(x).alias("hi0"))
     lo, hi = widened_bounds(F.col("lo0"), F.col("hi0"))
     stats = stats.select(*keys, lo.alias("lo"), hi.alias("hi"))
-    binned = values.join(F.broadcast(stats), keys, "inner") if keys else values.join(F.broadcast(stats), how="inner")
+    if keys:
+        # One bounds row per group, joined by the group key.
+        binned = values.join(F.broadcast(stats), keys, "inner")
+    else:
+        # A single pair of bounds enters as a scalar subquery.
+        bounds = stats.select(F.struct("lo", "hi").alias("b")).scalar()
+        binned = values.withColumn("lo", bounds["lo"]).withColumn("hi", bounds["hi"])
     counts = binned.groupBy(*keys, equal_width_bin(x, F.col("lo"), F.col("hi"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.vectors import nearest_centre
-from retailscope.operators.features import FEATURES, standardize
+from retailscope.operators.features import FEATURES, ZSCORES_CTE, standardize
 from retailscope.operators.joins import join_bounded, join_small
 
 COORDS = ("z_recency", "z_frequency", "z_monetary")
@@ -155,7 +155,6 @@ __all__ = [
 
 # Reference SQL (DuckDB) for the stand-in model queries.  The centre values
 # are the stand-in centres of the segmentation jobs.
-from retailscope.operators.features import ZSCORES_CTE  # noqa: E402
 
 STAND_IN_CTE = f"""{ZSCORES_CTE},
 centres AS (
