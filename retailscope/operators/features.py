@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.dates import whole_days_between
@@ -206,3 +206,44 @@ z AS (
 )"""
 
 STANDARDIZED_RFM_SQL = f"WITH {ZSCORES_CTE} SELECT * FROM z"
+
+
+def customer_main_country(clean: DataFrame) -> DataFrame:
+    """``(customer_id, country)``: the country of most of a customer's clean lines, ties by name.
+
+    Lines are first counted per (customer, country), so the ranking window
+    only sees a customer's few countries, never their lines.
+    """
+    per = (
+        clean.filter(F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    order = Window.partitionBy("customer_id").orderBy(F.col("lines").desc(), F.col("country").asc())
+    return per.withColumn("r", F.row_number().over(order)).filter(F.col("r") == 1).select("customer_id", "country")
+
+
+def country_rfm_summary(rfm: DataFrame, main_country: DataFrame) -> DataFrame:
+    """Customers and their mean recency, frequency and monetary per main country."""
+    return (
+        rfm.join(main_country, "customer_id")
+        .groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("recency").alias("recency"),
+            F.avg("frequency").alias("frequency"),
+            F.avg(F.col("monetary").cast("double")).alias("monetary"),
+        )
+    )
+
+
+COUNTRY_RFM_SUMMARY_SQL = f"""WITH {RFM_CTE},
+per AS (SELECT customer_id, country, count(*) AS lines FROM clean_lines WHERE country IS NOT NULL GROUP BY 1, 2),
+main AS (
+  SELECT customer_id, country FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY lines DESC, country) AS r FROM per
+  ) WHERE r = 1
+)
+SELECT m.country, count(*) AS customers, avg(r.recency) AS recency, avg(r.frequency) AS frequency,
+       avg(CAST(r.monetary AS DOUBLE)) AS monetary
+FROM rfm r JOIN main m USING (customer_id) GROUP BY m.country"""

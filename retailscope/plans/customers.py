@@ -51,3 +51,9 @@ def rfm_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardized_rfm(materialized_rfm(spark, data_dir))
+
+
+def country_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign sizing by market: customers and mean RFM per customer's main country."""
+    clean = clean_lines(spark, data_dir)
+    return features.country_rfm_summary(features.customer_rfm(clean), features.customer_main_country(clean))

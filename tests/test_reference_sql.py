@@ -18,6 +18,7 @@ CASES = {
     "rfm_histograms": (customers.rfm_histograms, features.RFM_HISTOGRAMS_SQL),
     "approx_customer_frequency": (customers.approx_customer_frequency, features.APPROX_CUSTOMER_FREQUENCY_SQL),
     "rfm_scaler": (customers.rfm_scaler, features.RFM_SCALER_SQL),
+    "country_rfm_summary": (customers.country_rfm_summary, features.COUNTRY_RFM_SUMMARY_SQL),
     "standardized_rfm": (customers.standardized_rfm, features.STANDARDIZED_RFM_SQL),
     "clean_invoice_lines": (cleaning.clean_invoice_lines, clean.CLEAN_INVOICE_LINES_SQL),
     "cleaning_rule_counts": (cleaning.cleaning_rule_counts, clean.CLEANING_RULE_COUNTS_SQL),
