@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailscope.sources.storage import work_root
+
 COORDS = ("z_recency", "z_frequency", "z_monetary")
 _COL_CHUNK = 1024
 
@@ -61,6 +63,7 @@ def _scores(partial: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _prepare(points: DataFrame, key: str, cluster: str):
     pts = points.select(F.col(key).alias("id"), F.col(cluster).cast("int").alias("cluster"), *COORDS)
+    work_root(pts.sparkSession)
     pts = pts.checkpoint(eager=True)
     sizes = pts.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     size_rows = sizes.collect()
