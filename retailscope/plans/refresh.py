@@ -46,7 +46,7 @@ def refresh(spark: SparkSession, raw: DataFrame, exports: DataFrame | None, fold
     save("customer_segments", segment.customer_segments(assigned, labels))
 
     model = recommend.recommendation_model(clean_lines)
-    recs = recommend.top_similar_items(model["edges"], model["ids"])
+    recs = recommend.top_similar_items(model["edges"].checkpoint(eager=True), model["ids"])
     artifacts.save_recommendations(spark, f"{folder}/recommendation_lists", recs, recommend.product_catalogue(model["popular"]))
     saved.append(("recommendation_lists", f"{folder}/recommendation_lists"))
 
