@@ -72,7 +72,7 @@ def _bounded(df: DataFrame, bound: int | None) -> DataFrame:
     return F.broadcast(df) if bound is not None else df
 
 
-def similarity_edges(cooc: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> DataFrame:
+def similarity_edges(cooc: DataFrame, buyers: DataFrame, max_items: int | None = POPULAR_ITEM_CAP) -> DataFrame:
     """Directed edges between items sharing a buyer, by id.
 
     Columns: item, other, co_buyers, buyers_item, buyers_other, similarity
@@ -80,8 +80,11 @@ def similarity_edges(cooc: DataFrame, max_items: int | None = POPULAR_ITEM_CAP)
     candidates of ``item``: cosine^2 * buyers_item = co^2 / buyers_other, split
     into an integer quotient and a remainder fraction so that values equal in
     exact arithmetic compare equal.
+
+    ``buyers`` is ``(id, b)``, the buyer count per item; it is taken from the
+    buyer pairs directly so that the co-occurrence kernel feeds only one
+    branch of the plan and runs once.
     """
-    buyers = cooc.filter(F.col("x") == F.col("y")).select(F.col("x").alias("id"), F.col("co").alias("b"))
     bx = _bounded(buyers.select(F.col("id").alias("x"), F.col("b").alias("bx")), max_items)
     by = _bounded(buyers.select(F.col("id").alias("y"), F.col("b").alias("by")), max_items)
     upper = cooc.filter(F.col("x") < F.col("y")).join(bx, "x").join(by, "y")
@@ -312,7 +315,8 @@ def _model_from(popular: DataFrame, matrix: DataFrame, max_items: int | None) ->
     coded = coded_pairs(pairs, ids, max_items)
     n_items = max_items if max_items is not None else popular.count()
     cooc = item_cooccurrence(coded, n_items)
-    edges = similarity_edges(cooc, max_items)
+    buyers = coded.groupBy(F.col("item").alias("id")).agg(F.count(F.lit(1)).alias("b"))
+    edges = similarity_edges(cooc, buyers, max_items)
     return {
         "popular": popular, "matrix": matrix, "pairs": pairs, "ids": ids,
         "coded": coded, "cooccurrence": cooc, "edges": edges,
