@@ -15,16 +15,13 @@ from retailscope.sources.tables import read_product_requests
 def _model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Recommender tables from one scan of the lines.
 
-    The interaction aggregate and the similarity edges are each used by
-    several later steps, so both are reliably checkpointed to the shared
-    checkpoint folder: later steps read them back instead of recomputing,
-    and their lineage is cut.
+    The interaction aggregate feeds several branches (item totals, the
+    matrix, the buyer pairs), so it is reliably checkpointed to the shared
+    checkpoint folder: the lines are scanned once and the lineage is cut.
     """
     work_root(spark)
     cells = rec.interactions(clean_lines(spark, data_dir)).checkpoint(eager=True)
-    model = rec.recommendation_model_from_interactions(cells)
-    model["edges"] = model["edges"].checkpoint(eager=True)
-    return model
+    return rec.recommendation_model_from_interactions(cells)
 
 
 def _light_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
