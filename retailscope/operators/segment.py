@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.vectors import nearest_centre
-from retailscope.operators.features import FEATURES, ZSCORES_CTE, standardize
+from retailscope.operators.features import ZSCORES_CTE, standardize
 from retailscope.operators.joins import join_bounded, join_small
 
 COORDS = ("z_recency", "z_frequency", "z_monetary")
@@ -147,7 +147,7 @@ def customer_segments(assigned: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "FEATURES", "COORDS", "SEGMENT_NAMES", "centres_array", "assign_to_centres", "segment_features",
+    "COORDS", "SEGMENT_NAMES", "centres_array", "assign_to_centres", "segment_features",
     "cluster_profile", "profile_quantiles", "label_clusters_by_rules", "label_clusters_by_rank",
     "attach_segments", "validate_requests", "score_requests", "add_action_notes", "customer_segments",
 ]
