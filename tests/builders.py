@@ -10,11 +10,11 @@ RAW_SCHEMA = (
     "unit_price decimal(18,4), customer_id string, country string, ingested_at timestamp"
 )
 
-T0 = dt.datetime(2023, 1, 1, 12, 0, 0)
+LANDED_AT = dt.datetime(2023, 1, 1, 12, 0, 0)
 
 
 def raw_line(invoice="1000", code="10001", desc="MUG", qty=1, date="2023-01-05 10:00:00", price="1.50",
-             customer="12345.0", country="United Kingdom", ingested=T0):
+             customer="12345.0", country="United Kingdom", ingested=LANDED_AT):
     return (invoice, code, desc, qty, date, None if price is None else Decimal(price), customer, country, ingested)
 
 
