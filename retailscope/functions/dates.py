@@ -42,13 +42,6 @@ def is_bad_date(text: Column, formats=INVOICE_DATE_FORMATS) -> Column:
     return text.isNotNull() & parse_local_datetime(text, formats).isNull()
 
 
-def parse_local_datetime_or_fail(text: Column, formats=INVOICE_DATE_FORMATS) -> Column:
-    """Like :func:`parse_local_datetime`, but the task fails on unparseable text."""
-    parsed = parse_local_datetime(text, formats)
-    message = F.concat(F.lit("unparseable invoice_date: "), text)
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
-
-
 def month_end(ts: Column) -> Column:
     """Last calendar day of the month of a date-time."""
     return F.last_day(F.to_date(ts))

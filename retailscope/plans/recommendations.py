@@ -62,10 +62,10 @@ def build_recommendations(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return rec.top_similar_items(m["edges"], m["ids"]), rec.product_catalogue(m["popular"])
 
 
-def build_item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute and save the lists and catalogue, replacing any previous version whole."""
+def build_item_recommendations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Compute and save the lists and catalogue, replacing the previous version in ``folder`` whole."""
     recs, catalogue = build_recommendations(spark, data_dir)
-    folder = new_run_dir(spark, "build_item_recommendations")
+    folder = folder or new_run_dir(spark, "build_item_recommendations")
     artifacts.save_recommendations(spark, folder, recs, catalogue)
     return artifacts.load_recommendations(spark, folder)["recommendations"]
 

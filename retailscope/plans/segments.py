@@ -7,6 +7,8 @@ scoring, campaign lists) reproducible without depending on a k-means fit.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,10 @@ def _rfm_and_scaler(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def _stand_in_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete customers with unscaled and z features and their stand-in cluster."""
-    rfm, scaler = _rfm_and_scaler(spark, data_dir)
+    return _assigned(spark, *_rfm_and_scaler(spark, data_dir))
+
+
+def _assigned(spark: SparkSession, rfm: DataFrame, scaler: DataFrame) -> DataFrame:
     z = segment.segment_features(rfm, scaler)
     keep = ("customer_id", "recency", "frequency", "monetary", "monetary_exact", *segment.COORDS)
     return segment.assign_to_centres(z, stand_in_centres(spark), keep=keep)
@@ -98,9 +103,8 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_with_given_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = _stand_in_assigned(spark, data_dir)
-    labels = segment.label_clusters_by_rank(segment.cluster_profile(assigned))
-    _, scaler = _rfm_and_scaler(spark, data_dir)
+    rfm, scaler = _rfm_and_scaler(spark, data_dir)
+    labels = segment.label_clusters_by_rank(segment.cluster_profile(_assigned(spark, rfm, scaler)))
     return segment.score_requests(read_score_requests(spark, data_dir), scaler, stand_in_centres(spark), labels)
 
 
@@ -138,11 +142,11 @@ def train_model(spark: SparkSession, z: DataFrame, scaler: DataFrame, k: int = S
     return assigned, centres, labels
 
 
-def train_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save scaler / centres / labels, and return every customer's cluster and segment."""
+def train_segment_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fit, save scaler / centres / labels in ``folder``, and return every customer's cluster and segment."""
     z, _, scaler = _points(spark, data_dir)
     assigned, centres, labels = train_model(spark, z, scaler)
-    folder = new_run_dir(spark, "train_segment_model")
+    folder = folder or new_run_dir(spark, "train_segment_model")
     artifacts.save_segment_model(spark, folder, scaler, centres, labels)
     return segment.customer_segments(assigned, labels)
 
@@ -154,15 +158,21 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
-def choose_k_by_silhouette(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFrame:
-    """Fit each k, score it by (sampled) silhouette, save the best model; one row per k."""
+def choose_k_by_silhouette(spark: SparkSession, data_dir: str, ks=range(2, len(segment.SEGMENT_NAMES) + 1)) -> DataFrame:
+    """Fit each k that has a name for every segment, score it by silhouette, save the best model; one row per k.
+
+    The silhouette on squared distances follows from sums per cluster, so all
+    customers count at linear cost.
+    """
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+    features_of = VectorAssembler(inputCols=list(segment.COORDS), outputCol="features")
     z, _, scaler = _points(spark, data_dir)
     fits = kmeans.elbow(z, ks, n_init=N_INIT, seed=SEED)
     rows = []
     for k, run in sorted(fits.items()):
         centres = kmeans.centres_frame(spark, run.centres)
         assigned = segment.assign_to_centres(z, centres, keep=("customer_id", *segment.COORDS))
-        score = silhouette.silhouette_sampled(assigned).collect()[0]["silhouette"]
+        score = evaluator.evaluate(features_of.transform(assigned))
         rows.append((int(k), float(run.inertia), float(score)))
     best_k = max(rows, key=lambda r: (r[2], -r[0]))[0]
     centres = kmeans.centres_frame(spark, fits[best_k].centres)
@@ -173,11 +183,10 @@ def choose_k_by_silhouette(spark: SparkSession, data_dir: str, ks=range(2, 9)) -
     return spark.createDataFrame(out, "k int, inertia double, silhouette double, chosen boolean")
 
 
-def score_segment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model, load it back as the application does, score all requests."""
-    z, _, scaler = _points(spark, data_dir)
-    _, centres, labels = train_model(spark, z, scaler)
-    folder = new_run_dir(spark, "score_segment_requests")
-    artifacts.save_segment_model(spark, folder, scaler, centres, labels)
+def score_segment_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Score all requests with the model saved in ``folder``; without a folder, train and save one first."""
+    if folder is None:
+        folder = new_run_dir(spark, "score_segment_requests")
+        train_segment_model(spark, data_dir, folder)
     model = artifacts.load_segment_model(spark, folder)
     return segment.score_requests(read_score_requests(spark, data_dir), model["scaler"], model["centres"], model["labels"])

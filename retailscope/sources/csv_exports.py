@@ -6,7 +6,7 @@ UTF-8, otherwise the whole file is Latin-1; this mirrors a loader that tries
 UTF-8 first and rereads the file as Latin-1 on any decode error.
 
 Detection is a partial aggregate per file (tiny), joined back to the lines,
-so no file's lines are ever gathered into one task.
+which broadcasts it while it is small, so a large file's lines stay spread.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailscope.operators.joins import join_small
+
 # The header every export file must start with.
 CSV_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -50,11 +52,17 @@ def _missing_to_null(field: Column) -> Column:
 def decode_export_lines(exports: DataFrame) -> DataFrame:
     """``(file_name, line_no, text)`` with each file decoded in its detected encoding."""
     encodings = detect_file_encoding(exports).select("file_name", "encoding")
-    return exports.join(encodings, "file_name").select(
+    return join_small(exports, encodings, "file_name").select(
         "file_name", "line_no", _decoded(F.col("content"), F.col("encoding")).alias("text")
     )
 
 
+def _header(text: Column) -> Column:
+    """The field names of a header line, quoted or not, joined by commas."""
+    fields = F.from_csv(text, _CSV_SCHEMA, _CSV_OPTIONS)
+    return F.concat_ws(",", *[fields[name] for name in _FIELDS])
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Typed invoice lines from decoded export lines; the header line is checked and dropped.
 
@@ -64,7 +72,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     header_ok = F.when(
         F.col("line_no") == 1,
-        F.when(F.col("text") == CSV_HEADER, F.lit(False)).otherwise(
+        F.when(_header(F.col("text")) == CSV_HEADER, F.lit(False)).otherwise(
             F.raise_error(F.concat(F.lit("unexpected CSV header in file "), F.col("file_name")))
         ),
     ).otherwise(F.lit(True))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +56,9 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def _create_file(spark: SparkSession, path: str, text: str) -> None:
@@ -109,31 +110,39 @@ class SavedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commits(self) -> list[dict]:
-        names = sorted(n for n in _list_names(self.spark, f"{self.path}/_commits") if n.endswith(".json"))
-        return [json.loads(_read_file(self.spark, f"{self.path}/_commits/{n}")) for n in names]
+    def _versions(self) -> list[int]:
+        names = _list_names(self.spark, f"{self.path}/_commits")
+        return sorted((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), reverse=True)
+
+    def _commits(self) -> Iterator[dict]:
+        """Complete commits, newest first, each read only when asked for.
+
+        A commit file that a crashed writer left empty or cut short published
+        nothing and is passed over.
+        """
+        for version in self._versions():
+            try:
+                yield json.loads(_read_file(self.spark, f"{self.path}/_commits/{version:012d}.json"))
+            except json.JSONDecodeError:
+                continue
 
     def latest(self) -> dict | None:
-        commits = self._commits()
-        return max(commits, key=lambda c: c["version"]) if commits else None
+        return next(self._commits(), None)
 
     def exists(self) -> bool:
         return self.latest() is not None
 
     def committed_batches(self) -> list:
-        return [c["batch"] for c in self._commits() if c.get("batch") is not None]
+        return [c["batch"] for c in self._commits() if c.get("batch") is not None][::-1]
 
     def is_committed(self, batch) -> bool:
-        return batch in self.committed_batches()
+        """Whether ``batch`` or a later one is committed; batches are committed in ascending order."""
+        head = self.latest()
+        return head is not None and head.get("batch") is not None and head["batch"] >= batch
 
     def before(self, batch) -> dict | None:
         """Latest version produced by a batch ordered before ``batch`` (or without a batch)."""
-        older = [c for c in self._commits() if c.get("batch") is None or c["batch"] < batch]
-        return max(older, key=lambda c: c["version"]) if older else None
-
-    def parts(self, commit: dict | None = None) -> list[str]:
-        head = commit or self.latest()
-        return sorted(head["parts"]) if head else []
+        return next((c for c in self._commits() if c.get("batch") is None or c["batch"] < batch), None)
 
     def read(self, part: str = DEFAULT_PART, commit: dict | None = None) -> DataFrame:
         head = commit or self.latest()
@@ -150,7 +159,7 @@ class SavedTable:
         (default: the latest version) instead of replacing them.
         """
         head = self.latest()
-        version = 1 if head is None else head["version"] + 1
+        version = max(self._versions(), default=0) + 1
         base = base if base is not None else head
         written = {}
         for name, df in parts.items():

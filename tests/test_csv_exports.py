@@ -20,7 +20,7 @@ def test_decoding_quoting_and_missing_tokens(spark):
             "1002,22,CRÈME JAR,2,1/5/2023 9:00,3.7,NA,".encode("utf-8"),
         ],
         "latin1.csv": [
-            header + b"\r",
+            b",".join(b'"' + name + b'"' for name in header.split(b",")) + b"\r",
             "1003,21,CAFÉ SIGN,1,2023-01-06 10:00:00,1.0,12346.0, Spain \r".encode("latin-1"),
             b"1004,21,#N/A,1,2023-01-06 10:00:00,1.0,null,\"\"\r",
         ],

@@ -3,12 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailscope.operators.clean import clean_invoice_lines
 from retailscope.operators.features import customer_rfm
 from retailscope.operators.sales import monthly_revenue
-from retailscope.plans import incremental
+from retailscope.operators import recommend as rec
+from retailscope.plans import incremental, segments, streams
+from retailscope.sources import artifacts
 from retailscope.sources.storage import SavedTable
 from retailscope.sources.tables import read_invoice_lines
 from retailscope.streaming import jobs
@@ -33,23 +36,63 @@ def test_saved_table_versions_and_bundles(spark, tmp_path):
     assert b.read("lists").count() == 4 and b.read("catalogue").count() == 2
 
 
-def test_incremental_features_resume_and_rerun(spark, data_root, tmp_path):
-    raw = read_invoice_lines(spark, os.path.join(data_root, "sf0.001"))
-    folder = str(tmp_path / "features")
-    cutoff = dt.datetime(2023, 1, 1)
-    # A first run that stops part-way, then the full run resumes from its commits.
-    incremental.merge_customer_feature_batches(spark, raw.filter(F.col("ingested_at") < F.lit(cutoff)), folder)
-    table = incremental.merge_customer_feature_batches(spark, raw, folder)
-    versions = len(table.committed_batches())
-    incremental.merge_customer_feature_batches(spark, raw, folder)
-    assert len(table.committed_batches()) == versions  # committed batches are not redone
+@pytest.mark.parametrize("unit", ["day", "month"])
+def test_incremental_jobs_resume_inside_a_day(spark, data_root, tmp_path, unit):
+    raw = read_invoice_lines(spark, os.path.join(data_root, "sf0.001")).filter(F.col("ingested_at") < F.lit(dt.datetime(2022, 3, 5)))
+    arrivals = [r[0] for r in raw.select("ingested_at").filter(F.col("ingested_at") > F.lit(dt.datetime(2022, 2, 25))).distinct().orderBy("ingested_at").collect()]
+    raw = raw.filter(F.col("ingested_at") > F.lit(dt.datetime(2022, 2, 20)))
+    folder = str(tmp_path / unit)
+    # A first run that sees only part of a day, then one that sees the rest.
+    for lines in (raw.filter(F.col("ingested_at") <= F.lit(arrivals[len(arrivals) // 2])), raw, raw):
+        features = incremental.merge_customer_feature_batches(spark, lines, folder, unit)
+        pairs = incremental.merge_interaction_batches(spark, lines, folder, unit)
+    batches = features.committed_batches()
+    assert batches == sorted(set(batches))  # nothing is redone
     clean = clean_invoice_lines(raw)
     want = clean.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"), F.count_distinct("invoice_no").alias("frequency"),
         F.sum("total_price").alias("monetary"),
     )
-    assert rows(table.read(), ["customer_id"]) == rows(want, ["customer_id"])
-    assert table.read().count() == customer_rfm(clean).count()
+    assert rows(features.read(), ["customer_id"]) == rows(want, ["customer_id"])
+    want = clean.filter(F.col("description").isNotNull()).groupBy("description", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+    )
+    assert rows(pairs.read(), ["description", "customer_id"]) == rows(want, ["description", "customer_id"])
+
+
+def test_refreshed_lists_resume_and_equal_a_full_build(spark, data_root, tmp_path):
+    raw = read_invoice_lines(spark, os.path.join(data_root, "sf0.001")).filter(F.col("ingested_at") < F.lit(dt.datetime(2022, 2, 20)))
+    for lines in (raw.filter(F.col("ingested_at") < F.lit(dt.datetime(2022, 2, 10, 12))), raw):
+        folder = incremental.refresh_recommendation_batches(spark, lines, str(tmp_path))
+    model = rec.recommendation_model(clean_invoice_lines(raw))
+    want = rec.top_similar_items(model["edges"], model["ids"])
+    got = artifacts.load_recommendations(spark, folder)["recommendations"]
+    assert rows(got, ["item", "rank"]) == rows(want, ["item", "rank"])
+
+
+def test_crashed_commit_leaves_previous_version(spark, tmp_path):
+    t = SavedTable(spark, str(tmp_path / "t"))
+    t.commit(spark.range(3))
+    (tmp_path / "t" / "_commits" / f"{2:012d}.json").write_text("")  # a writer that stopped while committing
+    assert t.read().count() == 3
+    assert t.commit(spark.range(5)) == 3
+    assert t.read().count() == 5
+
+
+def test_scoring_loads_the_saved_model(spark, data_root, tmp_path):
+    data, folder = os.path.join(data_root, "sf0.001"), str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError, match="scaler"):
+        segments.score_segment_requests(spark, data, folder)
+    segments.train_segment_model(spark, data, folder)
+    assert segments.score_segment_requests(spark, data, folder).count() > 0
+    assert len(list((tmp_path / "model" / "_commits").glob("*.json"))) == 1  # scoring trained nothing
+
+
+def test_stream_reads_file_and_folder_alike(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    read_invoice_lines(spark, data).repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    counts = [rows(streams.stream_country_line_counts(spark, d), ["country"]) for d in (data, str(tmp_path))]
+    assert counts[0] == counts[1]
 
 
 def test_incremental_interactions_daily_batches(spark, data_root, tmp_path):
