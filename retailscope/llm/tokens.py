@@ -83,6 +83,8 @@ class PieceCache(dict):
         if self.pattern is not WHOLE:
             if len(piece) > 1 and piece[-1] in ".,;:!?" and piece[-2].lower().isalpha():
                 return self[piece[:-1]] + self[piece[-1]]
+            if len(piece) > 1 and piece[0] == "\n" and not piece[1].isspace():
+                return self["\n"] + self[piece[1:]]
             low = ""
             if self.lower and "\u03a3" not in piece:  # a capital sigma's lower case depends on its place
                 low = unicodedata.normalize("NFC", piece).lower()
