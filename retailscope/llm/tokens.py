@@ -25,7 +25,7 @@ WHOLE = re.compile(r"(?s).+")
 
 # Split pattern of encoders that drop white space.
 WORD_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 
 
 def _piece_pattern(config: dict) -> re.Pattern:
@@ -62,8 +62,9 @@ class _Letters(dict):
 class PieceCache(dict):
     """Piece of text -> its ids as little-endian 32-bit integers, encoded on first use.
 
-    It holds at most ``limit`` pieces and then begins anew, so memory stays
-    bounded however many distinct words pass through.
+    It holds at most ``limit`` pieces in each of two generations.  When the
+    young one is full it becomes the old one, from which pieces still in use
+    move back, so memory stays bounded and frequent pieces stay known.
     """
 
     pack = staticmethod(packed)
@@ -77,6 +78,7 @@ class PieceCache(dict):
         self.pattern = _piece_pattern(config)
         self.lower = self.pattern is WORDS
         self.limit = limit
+        self.old: dict = {}
         self.letters = _Letters(ByteLevel(add_prefix_space=False, use_regex=False))
 
     def value(self, piece: str):
@@ -96,10 +98,13 @@ class PieceCache(dict):
         return self.pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def __missing__(self, piece: str):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self.value(piece)
+        value = self.old.get(piece)
+        if value is None:
+            value = self.value(piece)
         if len(piece) <= 64:
+            if len(self) >= self.limit:
+                self.old = dict(self)
+                self.clear()
             self[piece] = value
         return value
 
