@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm.common import read_documents, stored, text_rows, tokenizer_path
-from retailscope.llm.tokens import packed, piece_cache
+from retailscope.llm.tokens import id_type, packed, piece_cache
 
 SEQUENCE_LENGTH = 2048
 HASHED_SIZE = 1024
@@ -69,18 +69,22 @@ def _curve_places(token_lists: list[np.ndarray]) -> np.ndarray:
 
 
 def encode_with_places(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, place, ids): each text's ids with the end id, as 32-bit integers, and its place on the curve."""
-    end = packed([end_id])
+    """(doc_id, place, ids): each text's ids with the end id, and its place on the curve.
+
+    Ids have :func:`id_type`, which halves what is written and shuffled for
+    most vocabularies.
+    """
+    end, dtype = packed([end_id]), id_type(tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = piece_cache(tokenizer)
         for doc_ids, texts in text_rows(batches):
-            encoded = [cache.encode(text) + end for text in texts]
-            places = _curve_places([np.frombuffer(ids, "<u4") for ids in encoded])
+            encoded = [np.frombuffer(cache.encode(text) + end, "<u4") for text in texts]
+            places = _curve_places(encoded)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "place": pa.array(places, pa.int64()),
-                "ids": pa.array(encoded, pa.binary()),
+                "ids": pa.array([ids.astype(dtype).tobytes() for ids in encoded], pa.binary()),
             })
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -142,12 +146,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
     has to fit into one partition.
     """
     encoded = stored(encode_with_places(docs, tokenizer, end_id), "packing")
+    dtype = id_type(tokenizer, end_id)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(length, TaskContext.get().partitionId() << 40)
         for doc_ids, texts in text_rows(batches):
             for doc_id, ids in zip(doc_ids, texts):
-                packer.add(doc_id, ids)
+                packer.add(doc_id, np.frombuffer(ids, dtype).astype("<u4").tobytes())
             yield packer.take_rows()
         packer.finish()
         yield packer.take_rows()

@@ -22,10 +22,9 @@ from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from retailscope.llm.common import read_documents, text_rows, tokenizer_path
-from retailscope.llm.tokens import packed, piece_cache
+from retailscope.llm.tokens import id_type, packed, piece_cache
 from retailscope.sources.storage import new_run_dir
 
 SEQUENCE_LENGTH = 2048
@@ -83,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     and the index names only files of tasks that succeeded, so a repeated
     task does no harm.  No documents give an empty index and no files.
     """
-    dtype = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    dtype = id_type(tokenizer, end_id)
     end = packed([end_id])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

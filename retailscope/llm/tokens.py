@@ -113,6 +113,11 @@ class PieceCache(dict):
         return b"".join(map(self.__getitem__, self.pattern.findall(text))) if text else b""
 
 
+def id_type(path: str, end_id: int = 0) -> str:
+    """The smallest of 16 and 32 bits that holds all ids of the vocabulary and the end id."""
+    return "<u2" if max(Tokenizer.from_file(path).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
 @lru_cache(maxsize=2)
 def piece_cache(path: str) -> PieceCache:
     """The cache of this Python worker, kept between its tasks."""
