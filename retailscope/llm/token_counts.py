@@ -19,7 +19,7 @@ from retailscope.llm.tokens import PieceCache, piece_cache
 
 # Entries of the broadcast table; at most 64 characters each, so under 10 MB.
 FREQUENT_PIECES = 50_000
-# Documents read to choose those entries.  They affect speed only: every
+# About how many documents are read to choose those entries.  They affect speed only: every
 # length is the encoder's own, in the table or not.
 WARM_UP_DOCUMENTS = 20_000
 
@@ -71,7 +71,8 @@ def frequent_piece_lengths(docs: DataFrame, tokenizer: str) -> dict[str, int]:
         top = seen.most_common(FREQUENT_PIECES)
         yield pa.RecordBatch.from_pydict({"piece": pa.array([p for p, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
 
-    some = docs.select("doc_id", "text").limit(WARM_UP_DOCUMENTS)
+    share = min(1.0, WARM_UP_DOCUMENTS / max(docs.count(), 1))
+    some = docs.select("doc_id", "text").sample(share, seed=0)
     pieces = some.mapInArrow(summarise, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     top = pieces.orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES).collect()
     lengths = _Lengths(tokenizer, {})
