@@ -1,0 +1,93 @@
+"""Word probabilities that adapt to a document while it is read.
+
+One predictor stands for each class of documents (a language or a subject)
+and degree of trust in words that the document has used before.  Their
+weights start from how common each class is and follow how well each has
+predicted the document so far.  The probability of a whole text under such
+weights is the weighted sum of the predictors' own probabilities of it.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+CLASSES = 8
+# Most that a predictor relies on the document's own words, and the words read at which it relies on them by half.
+TRUSTS = np.array([0.02, 0.15, 0.4])
+HALF_TRUST_WORDS = 20
+# Words of the general model that each class's counts are smoothed with.
+SMOOTHING_WORDS = 2000.0
+STARTS = 6
+ROUNDS = 25
+# Words of a long text that are scored at a time.
+CHUNK_WORDS = 1 << 16
+
+
+def fit_classes(profiles: np.ndarray) -> np.ndarray:
+    """Log-probability [word, class] of words by class, from word counts [document, word].
+
+    Documents are divided so that the words of each class are alike; the best
+    of several random divisions is kept.
+    """
+    profiles = profiles[profiles.sum(axis=1) > 0].astype(float)
+    if not len(profiles):
+        return np.zeros((profiles.shape[1], 1))
+    overall = (profiles.sum(axis=0) + 0.5) / (profiles.sum() + 0.5 * profiles.shape[1])
+    random = np.random.default_rng(42)
+    best, best_fit = None, -np.inf
+    for _ in range(STARTS):
+        sums = profiles[random.choice(len(profiles), min(CLASSES, len(profiles)), replace=False)]
+        for _ in range(ROUNDS):
+            smoothed = sums + 50 * overall
+            table = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T
+            fits = profiles @ table
+            chosen = fits.argmax(axis=1)
+            sums = np.array([profiles[chosen == c].sum(axis=0) for c in range(len(sums))])
+        fit = fits.max(axis=1).sum()
+        if fit > best_fit:
+            best, best_fit = table, fit
+    return best
+
+
+def class_probabilities(counts: np.ndarray, general: np.ndarray) -> np.ndarray:
+    """Probability [word, class] of frequent words from their counts [class, word] and general probabilities.
+
+    Within each class they add up to what they add up to in general, so other
+    words keep their general probability.
+    """
+    smoothed = counts.T + SMOOTHING_WORDS * general[:, None]
+    return smoothed * (general.sum() / np.maximum(smoothed.sum(axis=0), 1e-300))
+
+
+def times_before(words: np.ndarray) -> np.ndarray:
+    """How often each word occurred earlier in the text."""
+    order = np.argsort(words, kind="stable")
+    ordered = words[order]
+    places = np.arange(len(words))
+    starts = np.where(np.append(True, ordered[1:] != ordered[:-1]), places, 0)
+    before = np.empty(len(words), np.int64)
+    before[order] = places - np.maximum.accumulate(starts)
+    return before
+
+
+def text_log10(words: np.ndarray, frequent: np.ndarray, table: np.ndarray, weights: np.ndarray) -> float:
+    """Log10 probability of a text, but for the general probability of its distinct other words.
+
+    ``words`` are rows of ``table`` where ``frequent``, else any numbers that
+    tell words apart; ``weights`` are the shares of the classes.
+    """
+    before = times_before(words)
+    totals = np.zeros((len(TRUSTS), table.shape[1]))
+    for at in range(0, len(words), CHUNK_WORDS):
+        part = slice(at, at + CHUNK_WORDS)
+        seen, known = before[part], frequent[part]
+        places = np.arange(at, at + len(seen))
+        chances = table[words[part][known]]
+        for t, trust in enumerate(TRUSTS):
+            per_word = trust / (places + HALF_TRUST_WORDS)
+            own, general = per_word * seen, 1 - per_word * places
+            totals[t] += np.log10(general[known, None] * chances + own[known, None]).sum(axis=0)
+            totals[t] += np.log10(np.where(seen > 0, own, general)[~known]).sum()
+    totals += np.log10(weights / len(TRUSTS))
+    top = totals.max()
+    return float(top + np.log10((10.0 ** (totals - top)).sum()))

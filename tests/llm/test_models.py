@@ -4,9 +4,12 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from retailscope.llm.document_mixing import text_log10
 from retailscope.llm.languages import keep_known_languages, page_languages
 from retailscope.llm.text_scores import score_texts
 from retailscope.llm.toxicity import document_toxicity, drop_toxic, score_documents, train_chain
@@ -48,6 +51,22 @@ def test_toxicity_job_scores_every_document(spark, data_root):
     assert document_toxicity(spark, data).count() == spark.read.parquet(f"{data}/documents.parquet").count()
 
 
+def test_words_of_a_text_share_one_probability():
+    table, weights = np.array([[0.5, 0.1], [0.39, 0.79], [0.1, 0.1]]), np.array([0.3, 0.7])
+    texts = list(product(range(4), repeat=3))  # Word 3 is a rare one, whose general probability is 0.01.
+    chances = [10 ** text_log10(np.array(t), np.array(t) < 3, table, weights) * (0.01 if 3 in t else 1) for t in texts]
+    # Repeats of rare words pay only their share of the document's own words, so a little is left over.
+    assert 0.999 < sum(chances) <= 1
+    # Repeated words are likelier than under the classes alone.
+    assert chances[texts.index((1, 1, 1))] > 0.3 * 0.39**3 + 0.7 * 0.79**3
+
+
+def test_text_scores_beat_word_counts(spark, data_root):
+    scores = score_texts(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")).where("held_out")
+    score, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
+
+
 def test_text_scores(spark):
     texts = odd_texts() + [sentence(i, 80) for i in range(30, 60)]
     held = {d: zlib.crc32(str(d).encode()) % 5 == 1 for d in ids(texts)}
@@ -65,3 +84,6 @@ def test_text_scores(spark):
         assert row.score < 0 and math.isfinite(row.score)
     assert not got
     assert score_texts(documents(spark, texts).where("false")).count() == 0
+    only_held_out = [d for d in held if held[d]]
+    alone = score_texts(documents(spark, texts).where(F.col("doc_id").isin(only_held_out))).collect()
+    assert len(alone) == len(only_held_out) and all(math.isfinite(r.score) and r.train_tokens == 0 for r in alone)
