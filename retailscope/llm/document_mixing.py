@@ -13,7 +13,7 @@ import numpy as np
 
 CLASSES = 8
 # Most that a predictor relies on the document's own words, and the words read at which it relies on them by half.
-TRUSTS = np.array([0.02, 0.15, 0.4])
+TRUSTS = (0.05, 0.3)
 HALF_TRUST_WORDS = 20
 # Words of the general model that each class's counts are smoothed with.
 SMOOTHING_WORDS = 2000.0
@@ -21,6 +21,7 @@ STARTS = 6
 ROUNDS = 25
 # Words of a long text that are scored at a time.
 CHUNK_WORDS = 1 << 16
+LOG_10 = float(np.log(10))
 
 
 def fit_classes(profiles: np.ndarray) -> np.ndarray:
@@ -85,9 +86,9 @@ def text_log10(words: np.ndarray, frequent: np.ndarray, table: np.ndarray, weigh
         chances = table[words[part][known]]
         for t, trust in enumerate(TRUSTS):
             per_word = trust / (places + HALF_TRUST_WORDS)
-            own, general = per_word * seen, 1 - per_word * places
-            totals[t] += np.log10(general[known, None] * chances + own[known, None]).sum(axis=0)
-            totals[t] += np.log10(np.where(seen > 0, own, general)[~known]).sum()
-    totals += np.log10(weights / len(TRUSTS))
+            own, general = (per_word * seen).astype(table.dtype), (1 - per_word * places).astype(table.dtype)
+            totals[t] += np.log(general[known, None] * chances + own[known, None]).sum(axis=0, dtype=float)
+            totals[t] += np.log(np.where(seen > 0, own, general)[~known]).sum(dtype=float)
+    totals += np.log(weights / len(TRUSTS))
     top = totals.max()
-    return float(top + np.log10((10.0 ** (totals - top)).sum()))
+    return float(top + np.log(np.exp(totals - top).sum())) / LOG_10
