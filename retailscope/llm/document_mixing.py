@@ -83,7 +83,7 @@ def text_log10(words: np.ndarray, frequent: np.ndarray, table: np.ndarray, weigh
         part = slice(at, at + CHUNK_WORDS)
         seen, known = before[part], frequent[part]
         places = np.arange(at, at + len(seen))
-        chances = table[words[part][known]]
+        chances = table.take(words[part][known], axis=0)
         for t, trust in enumerate(TRUSTS):
             per_word = trust / (places + HALF_TRUST_WORDS)
             own, general = (per_word * seen).astype(table.dtype), (1 - per_word * places).astype(table.dtype)
