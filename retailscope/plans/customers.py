@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.operators import features
+from retailscope.operators import features, retention
 from retailscope.plans.common import clean_lines
 from retailscope.sources.storage import work_root
 
@@ -57,3 +57,13 @@ def country_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign sizing by market: customers and mean RFM per customer's main country."""
     clean = clean_lines(spark, data_dir)
     return features.country_rfm_summary(features.customer_rfm(clean), features.customer_main_country(clean))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention programmes: the share of each month's new customers who still buy later."""
+    return retention.cohort_retention(clean_lines(spark, data_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rhythm per customer, which does not grow with the length of their history."""
+    return retention.repeat_purchase_interval(clean_lines(spark, data_dir))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from retailscope.operators import clean, features, incremental, profile, recommend, sales, segment
+from retailscope.operators import clean, features, incremental, profile, recommend, retention, sales, segment
 from retailscope.plans import cleaning, customers, recommendations
 from retailscope.plans import incremental as incremental_jobs
 from retailscope.plans import sales as sales_jobs
@@ -19,6 +19,8 @@ CASES = {
     "approx_customer_frequency": (customers.approx_customer_frequency, features.APPROX_CUSTOMER_FREQUENCY_SQL),
     "rfm_scaler": (customers.rfm_scaler, features.RFM_SCALER_SQL),
     "country_rfm_summary": (customers.country_rfm_summary, features.COUNTRY_RFM_SUMMARY_SQL),
+    "cohort_retention": (customers.cohort_retention, retention.COHORT_RETENTION_SQL),
+    "repeat_purchase_interval": (customers.repeat_purchase_interval, retention.REPEAT_PURCHASE_INTERVAL_SQL),
     "standardized_rfm": (customers.standardized_rfm, features.STANDARDIZED_RFM_SQL),
     "clean_invoice_lines": (cleaning.clean_invoice_lines, clean.CLEAN_INVOICE_LINES_SQL),
     "cleaning_rule_counts": (cleaning.cleaning_rule_counts, clean.CLEANING_RULE_COUNTS_SQL),
@@ -71,7 +73,7 @@ ODD_CASES = [
     "clean_invoice_lines", "cleaning_rule_counts", "duplicate_line_report", "column_profile", "customer_rfm",
     "rfm_histograms", "rfm_scaler", "popular_items", "item_cosine_similarity", "build_item_recommendations",
     "serve_recommendation_requests", "monthly_revenue", "invoice_spend_histogram", "validate_score_requests",
-    "score_requests_with_given_model", "segment_campaign_list",
+    "score_requests_with_given_model", "segment_campaign_list", "cohort_retention", "repeat_purchase_interval",
 ]
 
 
