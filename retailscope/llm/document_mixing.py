@@ -19,8 +19,8 @@ HALF_TRUST_WORDS = 20
 SMOOTHING_WORDS = 2000.0
 STARTS = 6
 ROUNDS = 25
-# Words of a long text that are scored at a time.
-CHUNK_WORDS = 1 << 16
+# Words that are scored at a time.
+CHUNK_WORDS = 1 << 15
 LOG_10 = float(np.log(10))
 
 
@@ -60,35 +60,42 @@ def class_probabilities(counts: np.ndarray, general: np.ndarray) -> np.ndarray:
     return smoothed * (general.sum() / np.maximum(smoothed.sum(axis=0), 1e-300))
 
 
-def times_before(words: np.ndarray) -> np.ndarray:
-    """How often each word occurred earlier in the text."""
-    order = np.argsort(words, kind="stable")
-    ordered = words[order]
-    places = np.arange(len(words))
-    starts = np.where(np.append(True, ordered[1:] != ordered[:-1]), places, 0)
-    before = np.empty(len(words), np.int64)
-    before[order] = places - np.maximum.accumulate(starts)
-    return before
+def occurrences(words: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word occurred earlier in its text, and how often it occurs there in all."""
+    # One number per word and text; odd factors keep different pairs apart.
+    keys = words.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + owners.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    lengths = np.diff(np.append(starts, len(words)))
+    before, total = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+    before[order] = np.arange(len(words)) - np.repeat(starts, lengths)
+    total[order] = np.repeat(lengths, lengths)
+    return before, total
 
 
-def text_log10(words: np.ndarray, frequent: np.ndarray, table: np.ndarray, weights: np.ndarray) -> float:
-    """Log10 probability of a text, but for the general probability of its distinct other words.
+def texts_log10(words: np.ndarray, owners: np.ndarray, before: np.ndarray, frequent: np.ndarray, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of texts, but for the general probability of their distinct other words.
 
-    ``words`` are rows of ``table`` where ``frequent``, else any numbers that
-    tell words apart; ``weights`` are the shares of the classes.
+    The texts follow each other; ``owners`` numbers each word's text from 0.
+    ``words`` are rows of ``table`` where ``frequent``, and ``before`` is how
+    often each occurred earlier.  ``weights`` are the shares of the classes.
     """
-    before = times_before(words)
-    totals = np.zeros((len(TRUSTS), table.shape[1]))
+    begins = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+    totals = np.zeros((len(begins), len(TRUSTS), table.shape[1]))
     for at in range(0, len(words), CHUNK_WORDS):
         part = slice(at, at + CHUNK_WORDS)
-        seen, known = before[part], frequent[part]
-        places = np.arange(at, at + len(seen))
-        chances = table.take(words[part][known], axis=0)
+        owner, known = owners[part], frequent[part]
+        places = np.arange(at, at + len(owner)) - begins[owner]
+        chances = table.take(np.where(known, words[part], 0), axis=0)
+        # Other words pay their general probability elsewhere, and once: repeats count as the text's own words.
+        chances[~known] = (before[part][~known] == 0)[:, None]
+        starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         for t, trust in enumerate(TRUSTS):
             per_word = trust / (places + HALF_TRUST_WORDS)
-            own, general = (per_word * seen).astype(table.dtype), (1 - per_word * places).astype(table.dtype)
-            totals[t] += np.log(general[known, None] * chances + own[known, None]).sum(axis=0, dtype=float)
-            totals[t] += np.log(np.where(seen > 0, own, general)[~known]).sum(dtype=float)
-    totals += np.log(weights / len(TRUSTS))
-    top = totals.max()
-    return float(top + np.log(np.exp(totals - top).sum())) / LOG_10
+            mixed = (1 - per_word * places).astype(table.dtype)[:, None] * chances
+            mixed += (per_word * before[part]).astype(table.dtype)[:, None]
+            totals[owner[starts], t] += np.add.reduceat(np.log(mixed, out=mixed), starts, axis=0, dtype=float)
+    totals = (totals + np.log(weights / len(TRUSTS))).reshape(len(begins), -1)
+    top = totals.max(axis=1)
+    return (top + np.log(np.exp(totals - top[:, None]).sum(axis=1))) / LOG_10

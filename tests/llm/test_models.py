@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from retailscope.llm.document_mixing import text_log10
+from retailscope.llm.document_mixing import occurrences, texts_log10
 from retailscope.llm.languages import keep_known_languages, page_languages
 from retailscope.llm.text_scores import score_texts
 from retailscope.llm.toxicity import document_toxicity, drop_toxic, score_documents, train_chain
@@ -54,7 +54,11 @@ def test_toxicity_job_scores_every_document(spark, data_root):
 def test_words_of_a_text_share_one_probability():
     table, weights = np.array([[0.5, 0.1], [0.39, 0.79], [0.1, 0.1]]), np.array([0.3, 0.7])
     texts = list(product(range(4), repeat=3))  # Word 3 is a rare one, whose general probability is 0.01.
-    chances = [10 ** text_log10(np.array(t), np.array(t) < 3, table, weights) * (0.01 if 3 in t else 1) for t in texts]
+    words, owners = np.array(texts).ravel(), np.repeat(np.arange(len(texts)), 3)
+    before, total = occurrences(words, owners)
+    assert [(b, n) for b, n in zip(before, total)] == [(t[:i].count(w), t.count(w)) for t in texts for i, w in enumerate(t)]
+    found = texts_log10(words, owners, before, words < 3, table, weights)
+    chances = [10**x * (0.01 if 3 in t else 1) for x, t in zip(found, texts)]
     # Repeats of rare words pay only their share of the document's own words, so a little is left over.
     assert 0.999 < sum(chances) <= 1
     # Repeated words are likelier than under the classes alone.
