@@ -1,7 +1,7 @@
 """Toxicity categories by a chain of linear classifiers.
 
-Categories are predicted one after the other.  Each model sees which telling
-words and word beginnings a text contains and the probabilities of the categories before it.
+Categories are predicted one after the other.  Each model sees which words and
+word beginnings a text contains and the probabilities of the categories before it.
 While training, those earlier probabilities come from models that did not see
 the text, so later models learn how far to trust them.
 """
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +23,14 @@ from retailscope.operators.joins import join_small
 
 # Labelled documents the models are fitted on, chosen by a hash of their ids.
 LABELLED_DOCUMENTS = 20_000
-# Words per category whose presence tells it best.
-TELLING_WORDS = 1_000
 LEAST_DOCUMENTS = 3
-# Standard errors by which a word must raise the odds of a category.
-LEAST_ERRORS = 3.3
 FOLDS = 3
-STEPS = 80
-PENALTY = 1e-4
+STEPS = 8
+INNER_STEPS = 12
+# Penalty on the weight of a term that raises the odds of a category by three standard
+# errors.  It falls with the sixth power of the errors, so rare telling terms
+# count while the many others cannot explain the labels by chance.
+PENALTY = 0.05
 # Letters of the word beginnings that count as terms of their own.
 BEGINNINGS = (5, 7)
 CATEGORIES = ("low_quality", "toxic")
@@ -60,29 +61,57 @@ class ToxicityChain:
 
     def probabilities(self, text: str | None) -> np.ndarray:
         """One probability per category, each from the words and the categories before it."""
-        found = [self.words[w] for w in self.words.keys() & terms(text)]
+        found = [self.words[w] for w in terms(text) if w in self.words]
         odds = self.weights[found].sum(axis=0) + self.bias
         for k in range(1, len(odds)):
             odds[k] += self.earlier[k, :k] @ np.clip(odds[:k], -8, 8)
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+def _penalties(rows: np.ndarray, words: np.ndarray, n_words: int, target: np.ndarray) -> np.ndarray:
+    """Penalty per word: the surer its presence raises the odds of the category, the lower."""
+    inside = np.bincount(words, target[rows], n_words) + 0.5
+    outside = np.bincount(words, minlength=n_words) - inside + 1
+    odds = np.log(inside / outside) - np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5))
+    return PENALTY * (3 / np.maximum(odds / np.sqrt(1 / inside + 1 / outside), 0.1)) ** 6
+
+
 def _fit(rows: np.ndarray, words: np.ndarray, n: int, n_words: int, extra: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights of a penalised logistic regression on word presence, extra columns and a bias.
 
     ``rows`` and ``words`` list which of the ``n`` texts contains which word.
-    Steps adapt to each weight's past gradients.
+    Newton steps are solved by conjugate gradients.
     """
-    weights = np.zeros(n_words + extra.shape[1] + 1)
+    penalties = np.concatenate([_penalties(rows, words, n_words, target), np.full(extra.shape[1], PENALTY), [1e-6]])
+    columns = np.column_stack([extra, np.ones(n)])
+
+    def odds_of(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights[words], n) + columns @ weights[n_words:]
+
+    def sums_of(values: np.ndarray, squared: bool = False) -> np.ndarray:
+        return np.concatenate([np.bincount(words, values[rows], n_words), (columns**2 if squared else columns).T @ values])
+
+    weights = np.zeros(len(penalties))
     weights[-1] = np.log((target.sum() + 0.5) / (n - target.sum() + 0.5))
-    mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, STEPS + 1):
-        odds = np.bincount(rows, weights[words], n) + extra @ weights[n_words:-1] + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target
-        slope = np.concatenate([np.bincount(words, error[rows], n_words), extra.T @ error, [error.sum()]]) / n
-        slope[:-1] += PENALTY * weights[:-1]
-        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        weights -= 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+    for _ in range(STEPS):
+        chance = 1 / (1 + np.exp(-np.clip(odds_of(weights), -30, 30)))
+        curve = chance * (1 - chance) + 1e-6
+        scale = sums_of(curve, squared=True) + penalties
+        left = sums_of(target - chance) - penalties * weights
+        step, ahead = np.zeros_like(weights), left / scale
+        size = first = left @ ahead
+        for _ in range(INNER_STEPS):
+            if size <= 1e-3 * first or size <= 1e-12:
+                break
+            bent = sums_of(curve * odds_of(ahead)) + penalties * ahead
+            length = size / (ahead @ bent)
+            step += length * ahead
+            left = left - length * bent
+            size, before = left @ (left / scale), size
+            ahead = left / scale + size / before * ahead
+        weights += step
+        if np.abs(step).max() < 0.01:
+            break
     return weights
 
 
@@ -131,27 +160,23 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     seen = texts.mapInArrow(present, "doc_id long, words array<string>, sketch long").join(F.broadcast(chosen), "doc_id")
     seen = stored(seen.withColumn("copy", F.row_number().over(Window.partitionBy("sketch").orderBy("doc_id"))).where("copy = 1"), "toxicity")
-    totals = seen.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
-    if not totals["n"]:
+    words = seen.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_DOCUMENTS)
+    vocabulary = sorted(words.select("word").toArrow()["word"].to_pylist())
+    numbers = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary)})
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = numbers.value.get
+        for batch in batches:
+            found = [[i for i in map(find, ws) if i is not None] for ws in batch.column("words").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("words"), "words", pa.array(found, pa.list_(pa.int32())))
+
+    schema = "doc_id long, words array<int>, " + ", ".join(f"{c} double" for c in categories)
+    listed = seen.select("doc_id", "words", *[F.col(c).cast("double").alias(c) for c in categories])
+    table = listed.mapInArrow(number, schema).toArrow().sort_by("doc_id").combine_chunks()
+    if not table.num_rows:
         return None
-    words = seen.select(F.explode("words").alias("word"), *categories).groupBy("word").agg(
-        F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]
-    ).where(F.col("n") >= LEAST_DOCUMENTS)
-    vocabulary = set()
-    for c in categories:
-        # Log-odds of the category with the word against without it, in standard errors.
-        inside, outside = F.col(c) + 0.5, F.col("n") - F.col(c) + 0.5
-        odds = F.log(inside / outside) - float(np.log((totals[c] + 0.5) / (totals["n"] - totals[c] + 0.5)))
-        sure = (odds / F.sqrt(1 / inside + 1 / outside)).alias("sure")
-        telling = words.select("word", sure).where(F.col("sure") >= LEAST_ERRORS)
-        vocabulary |= {r.word for r in telling.orderBy(F.desc("sure"), "word").limit(TELLING_WORDS).collect()}
-    vocabulary = sorted(vocabulary)
-    numbers = {w: i for i, w in enumerate(vocabulary)}
-    telling = F.array_intersect("words", F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>"))
-    table = seen.select("doc_id", telling.alias("words"), *categories).orderBy("doc_id").toArrow()
-    found = [[numbers[w] for w in ws] for ws in table["words"].to_pylist()]
-    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    flat = np.array([i for f in found for i in f], np.int64)
+    rows = np.repeat(np.arange(table.num_rows), pc.list_value_length(table["words"]).to_numpy())
+    flat = pc.list_flatten(table["words"]).to_numpy().astype(np.int64)
     return fit_chain(rows, flat, np.column_stack([table[c].to_numpy() for c in categories]), vocabulary, categories)
 
 

@@ -46,6 +46,15 @@ def test_toxicity_on_unseen_documents(spark):
     assert drop_toxic(docs, labels.where("false")).count() == len(texts)
 
 
+def test_rare_toxic_words_count(spark):
+    # Made-up texts; each of eight invented words stands in six labelled toxic texts and one unlabelled.
+    texts = [sentence(i, 60) + (f" {'abcdefgh'[i % 8] * 3}zornak" if i < 56 else "") for i in range(400)]
+    docs = documents(spark, texts).withColumn("place", F.expr("(doc_id - 3) div 7"))
+    labels = docs.where("place >= 8").select("doc_id", F.lit(0).alias("low_quality"), (F.col("place") < 56).cast("int").alias("toxic"))
+    scores = score_documents(docs, train_chain(docs, labels)).where("toxic >= 0.5").select("doc_id").collect()
+    assert {r.doc_id for r in scores} == {7 * i + 3 for i in range(56)}
+
+
 def test_toxicity_job_scores_every_document(spark, data_root):
     data = f"{data_root}/sf0.001"
     assert document_toxicity(spark, data).count() == spark.read.parquet(f"{data}/documents.parquet").count()
