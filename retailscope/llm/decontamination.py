@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-The index lists where benchmark words stand in the documents.  Each window of
-a benchmark item is looked up by its rarest word; the lists of its other words,
-moved by their offsets, are then intersected with the places found.  An
+The index lists where benchmark words stand in the documents.  Each half window
+of a benchmark item is looked up by its rarest word; the lists of the item's other
+words, moved by their offsets, are then intersected with the places found.  An
 unbroken run of matching words is an exact match; matches whose offsets shift
 by a few words are proximity matches.
 """
@@ -58,23 +58,21 @@ def benchmark_words(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     return items.mapInArrow(split, "item string, item_id string, place int, word string, slot int, n_needed int")
 
 
-def _in_long_runs(marked: np.ndarray, least: int) -> np.ndarray:
-    """Keep the marks that stand in runs of at least ``least``."""
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], marked.view(np.int8), [0]))))
-    starts, ends = edges[::2], edges[1::2]
-    long = ends - starts >= least
-    kept = np.zeros(len(marked) + 1, np.int32)
-    kept[starts[long]] += 1
-    kept[ends[long]] -= 1
-    return np.cumsum(kept[:-1]).astype(bool)
+def _in_dense_spans(marked: np.ndarray, least: int) -> np.ndarray:
+    """Keep the marks of which ``least`` stand within as many words and the allowed slack."""
+    span = min(least + PROXIMITY_WORDS, len(marked))
+    before = np.concatenate(([0], np.cumsum(marked)))
+    dense = np.flatnonzero(before[span:] - before[: len(before) - span] >= least)
+    edges = np.bincount(dense, minlength=len(marked) + 1) - np.bincount(dense + span, minlength=len(marked) + 1)
+    return marked & (np.cumsum(edges[: len(marked)]) > 0)
 
 
 def positional_index(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, places, words): where words of the benchmark stand in each document.
 
-    A window can only occur where as many words in a row are benchmark words,
-    so words outside such runs are left out.  Items shorter than a window have
-    a word filter and a run length of their own.
+    A window can only occur, exactly or nearly, where as many benchmark words
+    stand close together, so words elsewhere are left out.  Items shorter than
+    a window have a word filter and a length of their own.
     """
     filters = []
     for part, least in ((items.where(F.col("n_needed") == window), window), (items.where(F.col("n_needed") < window), None)):
@@ -94,7 +92,7 @@ def positional_index(docs: DataFrame, items: DataFrame, window: int = WINDOW_WOR
                 slots = _slots(words)
                 kept = np.zeros(len(words), bool)
                 for table, least in tables:
-                    kept |= _in_long_runs(table[slots], least)
+                    kept |= _in_dense_spans(table[slots], least)
                 at = np.flatnonzero(kept)
                 counts.append(len(words))
                 places.append(at.astype(np.int32))
@@ -117,21 +115,32 @@ def postings(index: DataFrame) -> DataFrame:
 
 
 def aligned_words(lists: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, item, item_id, n_needed, shift, place): item words found where a window's rarest word puts them.
+    """(doc_id, item, item_id, n_needed, shift, place): item words found where a half window's rarest word puts them.
 
     ``shift`` is the distance between a word's place in the document and in
-    the item.  Each window asks the list of its rarest word only.
+    the item.  Each half window asks the list of its rarest word only, so one
+    foreign word in a window leaves a half that is found.  Where half a window
+    is found, words up to ``PROXIMITY_WORDS`` beside their places are looked up as well.
     """
     counts = lists.groupBy("word").agg(F.count("*").alias("n"))
+    half = max(window // 2, 1)
     ahead = Window.partitionBy("item").orderBy("place")
     rated = items.join(counts, "word", "left").withColumn("rarest", F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "word")).over(
-        ahead.rowsBetween(0, window - 1)
+        ahead.rowsBetween(0, half - 1)
     )).withColumn("n_words", F.count("*").over(Window.partitionBy("item")))
-    asked = rated.where("place + n_needed <= n_words and rarest.n > 0").select("item", "rarest.place", "rarest.word").distinct()
+    asked = rated.where(f"place + least(n_needed, {half}) <= n_words and rarest.n > 0").select("item", "rarest.place", "rarest.word").distinct()
     found = join_small(lists, asked, "word").select("doc_id", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
-    expected = join_small(found, items.select("item", "item_id", "n_needed", "place", "word"), "item")
-    expected = expected.withColumn("at", F.col("shift") + F.col("place"))
-    return expected.join(lists, ["doc_id", "at", "word"], "left_semi").select("doc_id", "item", "item_id", "n_needed", "shift", "place")
+
+    def in_place(shifts: DataFrame) -> DataFrame:
+        expected = join_small(shifts, items.select("item", "item_id", "n_needed", "place", "word"), "item")
+        expected = expected.withColumn("at", F.col("shift") + F.col("place"))
+        return expected.join(lists, ["doc_id", "at", "word"], "left_semi").select("doc_id", "item", "item_id", "n_needed", "shift", "place")
+
+    first = stored(in_place(found), "decontamination")
+    halves = first.groupBy("doc_id", "item", "shift").agg(F.count("*").alias("n"), F.first("n_needed").alias("n_needed")).where(f"n >= least(n_needed, {half})")
+    beside = F.explode(F.sequence(F.col("shift") - PROXIMITY_WORDS, F.col("shift") + PROXIMITY_WORDS))
+    more = halves.select("doc_id", "item", beside.alias("shift")).distinct().join(first, ["doc_id", "item", "shift"], "left_anti")
+    return first.unionByName(in_place(more))
 
 
 def exact_matches(aligned: DataFrame) -> DataFrame:
@@ -155,9 +164,10 @@ def proximity_matches(aligned: DataFrame, slack: int = PROXIMITY_WORDS) -> DataF
     new = F.coalesce((F.col("shift") - F.lag("shift").over(line) > slack).cast("int"), F.lit(1))
     shifts = shifts.withColumn("new", new).withColumn("band", F.sum("new").over(line))
     words = aligned.join(shifts, ["doc_id", "item", "shift"]).groupBy("doc_id", "item", "band").agg(
-        F.first("item_id").alias("item_id"), F.first("n_needed").alias("n_needed"), F.count_distinct("place").alias("n")
-    )
-    return words.where("n >= n_needed").select("doc_id", "item_id").distinct()
+        F.first("item_id").alias("item_id"), F.first("n_needed").alias("n_needed"), F.sort_array(F.collect_set("place")).alias("places")
+    ).where("size(places) >= n_needed")
+    close = f"exists(sequence(0, size(places) - n_needed), i -> places[i + n_needed - 1] - places[i] < n_needed + {slack})"
+    return words.where(close).select("doc_id", "item_id").distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -176,7 +186,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     hit = exact.select("doc_id", F.explode(F.sequence("first", "last")).alias("at")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     matched = exact.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     near = proximity_matches(aligned).groupBy("doc_id").agg(F.count("*").alias("n_near_items"))
-    found = hit.join(matched, "doc_id").join(near, "doc_id", "left")
+    found = near.join(hit.join(matched, "doc_id"), "doc_id", "left")
     rows = index.select("doc_id", "n_words").join(found, "doc_id", "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return rows.select(

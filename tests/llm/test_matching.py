@@ -82,7 +82,7 @@ def test_contamination(spark):
         assert row.n_near_items >= len(matched)
     assert not got
     inserted = contamination(documents(spark, texts[-2:-1]), benchmark).first()
-    assert (inserted.n_hit, inserted.n_near_items) == (0, 0)  # a new word breaks the runs that the index keeps
+    assert (inserted.n_hit, inserted.n_near_items) == (0, 1)  # a new word breaks the exact match only
     assert contamination(documents(spark, texts), benchmark.where("false")).where("contaminated").count() == 0
 
 
