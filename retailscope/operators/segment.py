@@ -88,11 +88,12 @@ def label_clusters_by_rules(profile: DataFrame, quantiles: DataFrame | None = No
 
 
 def label_clusters_by_rank(profile: DataFrame, names=SEGMENT_NAMES) -> DataFrame:
-    """Clusters ranked by mean spend (ties by cluster number) get the names in order."""
+    """Clusters ranked by mean spend (ties by cluster number) get the names in order, and their rank as name after the last."""
     rank = F.row_number().over(Window.orderBy(F.col("monetary").desc(), F.col("cluster").asc()))
     labelled = profile.select(F.col("cluster").cast("int").alias("cluster"), rank.alias("rank"))
     return labelled.select(
-        "cluster", "rank", F.try_element_at(F.array(*[F.lit(n) for n in names]), F.col("rank")).alias("segment")
+        "cluster", "rank",
+        F.coalesce(F.try_element_at(F.array(*[F.lit(n) for n in names]), F.col("rank")), F.concat(F.lit("Spend rank "), F.col("rank"))).alias("segment"),
     )
 
 

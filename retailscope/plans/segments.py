@@ -136,9 +136,6 @@ def train_model(spark: SparkSession, z: DataFrame, scaler: DataFrame, k: int = S
     keep = ("customer_id", "recency", "frequency", "monetary", "monetary_exact", *segment.COORDS)
     assigned = segment.assign_to_centres(z, centres, keep=keep)
     labels = segment.label_clusters_by_rank(segment.cluster_profile(assigned)).select("cluster", "segment")
-    unnamed = labels.filter(F.col("segment").isNull()).count()
-    if unnamed:
-        raise ValueError(f"{unnamed} cluster(s) got no segment name; at most {len(segment.SEGMENT_NAMES)} are named")
     return assigned, centres, labels
 
 
@@ -158,8 +155,8 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
-def choose_k_by_silhouette(spark: SparkSession, data_dir: str, ks=range(2, len(segment.SEGMENT_NAMES) + 1)) -> DataFrame:
-    """Fit each k that has a name for every segment, score it by silhouette, save the best model; one row per k.
+def choose_k_by_silhouette(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFrame:
+    """Fit each k, score it by silhouette, save the best model; one row per k.
 
     The silhouette on squared distances follows from sums per cluster, so all
     customers count at linear cost.

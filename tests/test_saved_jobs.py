@@ -14,18 +14,22 @@ def data(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def test_chosen_k_scores_all_customers_and_names_every_segment(spark, data, monkeypatch):
-    # Made-up points: three far-apart groups with more customers than a sample would hold.
+@pytest.mark.parametrize("groups", [3, 6])
+def test_chosen_k_scores_all_customers_and_names_every_segment(spark, data, monkeypatch, groups):
+    # Made-up points: far-apart groups with more customers than a sample would hold.
     points = spark.range(12_000).select(
-        F.col("id").cast("string").alias("customer_id"), *[((F.col("id") % 3) * 10.0 + (F.col("id") % 7) / 10).alias(c) for c in segment.COORDS],
-        F.lit(1).alias("recency"), F.lit(1).alias("frequency"), (F.col("id") % 3).cast("double").alias("monetary"),
-        (F.col("id") % 3).cast("decimal(38,4)").alias("monetary_exact"),
+        F.col("id").cast("string").alias("customer_id"), *[((F.col("id") % groups) * 10.0 + (F.col("id") % 7) / 10).alias(c) for c in segment.COORDS],
+        F.lit(1).alias("recency"), F.lit(1).alias("frequency"), (F.col("id") % groups).cast("double").alias("monetary"),
+        (F.col("id") % groups).cast("decimal(38,4)").alias("monetary_exact"),
     )
     _, _, scaler = segments._points(spark, data)
     monkeypatch.setattr(segments, "_points", lambda *_: (points, None, scaler))
+    saved = []
+    monkeypatch.setattr(segments.artifacts, "save_segment_model", lambda *model: saved.extend(model[-1].collect()))
     rows = {r.k: r for r in segments.choose_k_by_silhouette(spark, data).collect()}
-    assert sorted(rows) == [2, 3, 4] and [k for k, r in rows.items() if r.chosen] == [3]
-    assert rows[3].silhouette > 0.99
+    assert sorted(rows) == list(range(2, 9)) and [k for k, r in rows.items() if r.chosen] == [groups]
+    assert rows[groups].silhouette > 0.99
+    assert len({r.segment for r in saved if r.segment}) == groups
 
 
 def test_trained_centres_are_the_means_of_named_clusters(spark, data):
