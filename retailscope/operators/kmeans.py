@@ -116,9 +116,9 @@ def prepare_points(points: DataFrame, seed: int = 42, key: str = "customer_id",
     )
 
 
-def fit_runs(points: DataFrame, runs: dict[int, tuple[int, int]], seed: int = 42, max_iter: int = 300,
+def fit_runs(points: DataFrame, runs: dict[int, tuple[int, int]], seed: int = 42, max_iter: int | None = None,
              key: str = "customer_id", coords=COORDS) -> list[KMeansRun]:
-    """Fit every run (run -> (k, restart)) to a fixed point.
+    """Fit every run (run -> (k, restart)) to a fixed point; fail if ``max_iter`` rounds do not reach it.
 
     ``points`` should be checkpointed or cached by the caller: every round is
     one pass over it.
@@ -146,7 +146,9 @@ def fit_runs(points: DataFrame, runs: dict[int, tuple[int, int]], seed: int = 42
             active[r] = c
     lloyd_schema = "run int, c int, n long, sse double, " + ", ".join(f"s{j} double" for j in range(dims))
     it = 0
-    while active and it < max_iter:
+    while active:
+        if it == max_iter:
+            raise RuntimeError(f"{len(active)} k-means run(s) still move after {max_iter} rounds")
         it += 1
         stats = (
             prepared.mapInPandas(_lloyd_kernel(active, dims), lloyd_schema)
@@ -166,7 +168,7 @@ def fit_runs(points: DataFrame, runs: dict[int, tuple[int, int]], seed: int = 42
                 sizes[row["c"]] = row["n"]
                 sse += row["sse"]
                 new[row["c"]] = [row[f"s{j}"] / row["n"] for j in range(dims)]
-            if np.array_equal(new, old) or np.max(np.abs(new - old)) <= 1e-12 or it == max_iter:
+            if np.array_equal(new, old) or np.max(np.abs(new - old)) <= 1e-12:
                 done[r] = KMeansRun(r, ks[r], runs[r][1], new, sse, sizes, it)
                 del active[r]
             else:

@@ -85,6 +85,11 @@ def test_kmeans_fixed_point_and_quality(spark):
     assert math.isclose(elbow[1].inertia, ((x - x.mean(0)) ** 2).sum(), rel_tol=1e-9)
 
 
+def test_kmeans_does_not_stop_before_the_fixed_point(spark):
+    with pytest.raises(RuntimeError):
+        kmeans.fit_kmeans(points_frame(spark, blobs(seed=5)), 3, n_init=2, max_iter=1)
+
+
 def test_scoring_validation_and_nearest_centre(spark):
     scaler = spark.createDataFrame([("recency", 10.0, 2.0, 5), ("frequency", 3.0, 1.0, 5), ("monetary", 100.0, 50.0, 5)],
                                    "feature string, mean double, scale double, n long")
