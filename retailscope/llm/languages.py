@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from retailscope.llm.common import read_documents, salted_join, stored, text_rows
 from retailscope.operators.joins import join_small
 
-LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
 SLOTS = 1 << 15
 # Neighbouring trigrams share characters, so each counts for a third.
@@ -47,7 +46,13 @@ def _trigrams(text: str | None) -> np.ndarray:
     return (b[:-2] * np.uint32(2654435761) ^ b[1:-1] * np.uint32(2246822519) ^ b[2:] * np.uint32(3266489917)) >> np.uint32(17)
 
 
-def trigram_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> np.ndarray:
+def labelled_languages(labelled: DataFrame) -> tuple[str, ...]:
+    """Every language that documents are labelled with."""
+    found = labelled.select(F.lower("lang").alias("lang")).distinct().collect()
+    return tuple(sorted(r.lang for r in found if r.lang and r.lang != UNKNOWN))
+
+
+def trigram_model(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-probabilities [slot, language] from all of ``labelled`` (lang, text), the last column for unknown text.
 
     Tasks add up counts of their own, so the driver receives at most one
@@ -64,7 +69,7 @@ def trigram_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES) -
             [pa.array(which, pa.int64()), pa.array(slots, pa.int64()), pa.array(totals[which, slots])], names=["lang", "slot", "n"]
         )
 
-    known = labelled.where(F.col("lang").isin(*languages)).select("lang", F.col("text").cast("string"))
+    known = labelled.select(F.lower("lang").alias("lang"), F.col("text").cast("string")).where(F.col("lang").isin(*languages))
     sums = known.mapInArrow(count, "lang long, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((SLOTS, len(languages)), 0.1)
     counts[sums["slot"].to_numpy(), sums["lang"].to_numpy()] += sums["n"].to_numpy()
@@ -100,7 +105,7 @@ def text_evidence(rows: DataFrame, model: np.ndarray, is_markup: bool) -> DataFr
     return rows.mapInArrow(weigh, schema)
 
 
-def fuse_evidence(evidence: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+def fuse_evidence(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     """(id, language, probability) from text, declaration, suffix and host together.
 
     A host's shares leave out the row they are used for, so no text counts
@@ -138,7 +143,8 @@ def fuse_evidence(evidence: DataFrame, languages: tuple[str, ...] = LANGUAGES) -
         return F.col(p) * F.greatest(prior, F.lit(1e-9)) * F.coalesce(f"declared_{p}", F.lit(1.0))
 
     total = reduce(lambda a, b: a + b, map(weight, ps))
-    best = F.greatest(*[F.struct((weight(p) / total).alias("probability"), F.lit(code).alias("language")) for p, code in zip(ps, codes)])
+    chances = [F.struct((weight(p) / total).alias("probability"), F.lit(code).alias("language")) for p, code in zip(ps, codes)]
+    best = F.greatest(chances[0], *chances)
     rows = rows.select("id", best.alias("best"))
     sure = F.col("best.probability") >= LEAST_PROBABILITY
     return rows.select("id", F.when(sure, F.col("best.language")).otherwise(UNKNOWN).alias("language"), "best.probability")
@@ -153,8 +159,9 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("page_id").cast("long").alias("id"), F.col("html").alias("text"), F.nullif(declared, F.lit("")).alias("declared"),
         F.coalesce(host, F.lit("")).alias("host"), F.substring_index(F.coalesce(host, F.lit("")), ".", -1).alias("suffix"),
     )
-    model = trigram_model(read_documents(spark, data_dir))
-    found = fuse_evidence(stored(text_evidence(rows, model, is_markup=True), "languages"))
+    docs = read_documents(spark, data_dir)
+    languages = labelled_languages(docs)
+    found = fuse_evidence(stored(text_evidence(rows, trigram_model(docs, languages), is_markup=True), "languages"), languages)
     return found.withColumnRenamed("id", "page_id")
 
 
@@ -169,6 +176,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("id"), "text", F.lower("lang").alias("declared"),
         F.coalesce("source", F.lit("")).alias("host"), F.lit("").alias("suffix"),
     )
-    found = fuse_evidence(stored(text_evidence(rows, trigram_model(docs), is_markup=False), "languages"))
+    languages = labelled_languages(docs)
+    found = fuse_evidence(stored(text_evidence(rows, trigram_model(docs, languages), is_markup=False), "languages"), languages)
     rejected = stored(found.where(F.col("language") == UNKNOWN).select(F.col("id").alias("doc_id")), "languages")
     return join_small(docs, rejected, "doc_id", "left_anti")

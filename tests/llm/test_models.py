@@ -34,6 +34,15 @@ def test_only_unexplained_texts_are_rejected(spark, data_root):
     assert keep_known_languages(docs.where("false")).count() == 0
 
 
+def test_every_labelled_language_is_kept(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    # Made-up texts of Russian syllables.
+    pick = random.Random(5)
+    texts = [" ".join("".join(pick.choices(["ко", "на", "ть", "ста", "про", "ени"], k=3)) for _ in range(80)) for _ in range(20)]
+    more = spark.createDataFrame([(10**6 + i, text, "ru", None, len(text)) for i, text in enumerate(texts)], docs.schema)
+    assert keep_known_languages(docs.union(more)).where("lang = 'ru'").count() == 20
+
+
 def test_toxicity_on_unseen_documents(spark):
     # Made-up texts; two invented words mark the toxic ones.
     texts = [sentence(i, 60) + (" grumblix zornak" if i % 5 == 0 else "") for i in range(400)] + odd_texts()
