@@ -34,7 +34,7 @@ COMMON_SEGMENTS = 2_000
 # Bytes looked at together: small enough for a processor's cache.
 BLOCK_BYTES = 1 << 17
 # Bytes of segments whose suffixes are sorted together.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 # Segments a task remembers, to pass on one row for those that many of its documents share.
 KNOWN_SEGMENTS = 200_000
 
@@ -83,20 +83,28 @@ def keyed_segments(texts: list[bytes], length: int, group: int) -> Iterator[tupl
 def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     """Starts of the suffixes of a circular text in the order of their first ``length`` bytes."""
     n = len(text)
-    around = np.resize(text, n + 8)
-    keys = np.zeros(n, np.uint64)
-    for i in range(8):
+    bits = n.bit_length()
+    # Up to 2 MB, places stand in the low bits of the numbers sorted: sorting values is faster than sorting places by them.
+    packed = 3 * bits <= 64
+    shift, places, size = np.uint64(bits), np.arange(n, dtype=np.uint64), (64 - bits) // 8 if packed else 8
+    around, keys = np.resize(text, n + size), np.zeros(n, np.uint64)
+    for i in range(size):
         keys = keys << np.uint64(8) | around[i : i + n]
-    size = 8
     while True:
-        order = np.argsort(keys)
+        if packed:
+            keys = keys << shift | places
+            keys.sort()
+            order = (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
+            keys >>= shift
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
         if size >= length:
             return order
-        keys = keys[order]
         ranks = np.empty(n, np.uint64)
         ranks[order] = np.cumsum(np.concatenate(([False], keys[1:] != keys[:-1])))
         step = min(size, length - size)
-        keys = ranks << np.uint64(32) | np.roll(ranks, -step)
+        keys = ranks << shift | np.roll(ranks, -step)
         size += step
 
 
@@ -306,6 +314,13 @@ def repeats(segments: DataFrame, length: int) -> DataFrame:
     return met.mapInArrow(expand, "rank long, version long, start int, stop int")
 
 
+def whole_copies(rows: DataFrame) -> DataFrame:
+    """(rank, version) of documents whose whole text is that of a document of lower rank."""
+    named = rows.select("rank", "version", F.md5("bytes").alias("digest"))
+    first = named.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
+    return join_small(named, stored(first, "repeated-passages"), "digest").where("rank > first").select("rank", "version").distinct()
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, group: int = GROUP_BYTES) -> DataFrame:
     """(doc_id, n_bytes, removed, kept): every document without the passages that an earlier one has.
 
@@ -315,11 +330,16 @@ def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, group:
     (start, stop) of what went and ``kept`` the remaining bytes, which may
     begin or end within a character.  Null texts are empty.  Rows with equal
     ids do not remove each other; a null id counts as the largest.
+
+    Of documents with the same text only the first is searched: every string of
+    the others stands in it.
     """
     rows = _identified(docs)
-    found = repeats(repeated_segments(rows, length, group), length).groupBy("rank", "version").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("starts")
-    )
+    copies = stored(whole_copies(rows), "repeated-passages")
+    found = repeats(repeated_segments(join_small(rows, copies, ["rank", "version"], "left_anti"), length, group), length)
+    found = found.groupBy("rank", "version").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("starts"))
+    wholly = F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("stop")))
+    found = found.unionByName(copies.withColumn("starts", wholly))
     marked = join_small(rows.withColumn("doc_id", F.nullif("rank", F.lit(2**63 - 1))), stored(found, "repeated-passages"), ["rank", "version"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,8 +347,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, group:
             removed, kept = [], []
             for text, found in zip(texts, starts):
                 spans: list[list[int]] = []
-                for span in found or []:
-                    stop = span["stop"] + length - 1
+                for span in (found or []) if len(text) >= length else []:
+                    stop = min(span["stop"] + length - 1, len(text))
                     if spans and span["start"] <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], stop)
                     else:

@@ -62,6 +62,7 @@ def test_suffixes_and_shared_prefixes():
         order = sorted_suffixes(text, length)
         strings = [around[i : i + length] for i in order]
         assert strings == sorted(strings)
+        assert sorted(order.tolist()) == list(range(len(text)))
         assert shared_prefixes(text, order, length).tolist() == [i == 0 or s != strings[i - 1] for i, s in enumerate(strings)]
 
 
