@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
 The index lists where benchmark words stand in the documents.  Each half window
-of a benchmark item is looked up by its rarest word; the lists of the item's other
-words, moved by their offsets, are then intersected with the places found.  An
+of a benchmark item is looked up by its rarest word, and the lists of its next
+rarest words, moved by their offsets, are intersected with the places found.
+Where all of them stand in place, so are the item's other words looked up.  An
 unbroken run of matching words is an exact match; matches whose offsets shift
 by a few words are proximity matches.
 """
@@ -24,6 +25,8 @@ WINDOW_WORDS = 13
 # Share of a document's words that must lie in benchmark windows: one in 20.
 CONTAMINATED_ONE_IN = 20
 PROXIMITY_WORDS = 3
+# Words of a half window, beside its rarest, that must stand in place before the others are looked up.
+NEXT_RAREST = 2
 # Slots of the word filter sent to all tasks: 2 MB however large the benchmark is.
 FILTER_SLOTS = 1 << 21
 
@@ -118,18 +121,28 @@ def aligned_words(lists: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     """(doc_id, item, item_id, n_needed, shift, place): item words found where a half window's rarest word puts them.
 
     ``shift`` is the distance between a word's place in the document and in
-    the item.  Each half window asks the list of its rarest word only, so one
+    the item.  Each half window asks for its rarest words only, so one
     foreign word in a window leaves a half that is found.  Where half a window
     is found, words up to ``PROXIMITY_WORDS`` beside their places are looked up as well.
     """
     counts = lists.groupBy("word").agg(F.count("*").alias("n"))
     half = max(window // 2, 1)
     ahead = Window.partitionBy("item").orderBy("place")
-    rated = items.join(counts, "word", "left").withColumn("rarest", F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "word")).over(
-        ahead.rowsBetween(0, half - 1)
-    )).withColumn("n_words", F.count("*").over(Window.partitionBy("item")))
-    asked = rated.where(f"place + least(n_needed, {half}) <= n_words and rarest.n > 0").select("item", "rarest.place", "rarest.word").distinct()
-    found = join_small(lists, asked, "word").select("doc_id", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    rated = items.join(counts, "word", "left").withColumn("rarity", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "word"))
+    rated = rated.withColumn("rarest", F.sort_array(F.collect_list("rarity").over(ahead.rowsBetween(0, half - 1)))).withColumn(
+        "n_words", F.count("*").over(Window.partitionBy("item"))
+    )
+    asked = rated.where(f"place + least(n_needed, {half}) <= n_words and rarest[0].n > 0").select(
+        "item", F.col("rarest")[0].place.alias("place"), F.col("rarest")[0].word.alias("word"),
+        F.slice("rarest", 2, NEXT_RAREST).alias("others"),
+    ).distinct()
+    found = join_small(lists, asked, "word").select("doc_id", "item", (F.col("at") - F.col("place")).alias("shift"), "others")
+    alone = found.where("size(others) = 0").select("doc_id", "item", "shift")
+    places = found.select("doc_id", "item", "shift", F.size("others").alias("n"), F.explode("others").alias("other")).select(
+        "doc_id", "item", "shift", "n", F.col("other.place").alias("place"), (F.col("shift") + F.col("other.place")).alias("at"), F.col("other.word").alias("word")
+    ).distinct()
+    met = places.join(lists, ["doc_id", "at", "word"], "left_semi").groupBy("doc_id", "item", "shift").agg(F.count("*").alias("met"), F.min("n").alias("n"))
+    found = alone.unionByName(met.where("met >= n").select("doc_id", "item", "shift")).distinct()
 
     def in_place(shifts: DataFrame) -> DataFrame:
         expected = join_small(shifts, items.select("item", "item_id", "n_needed", "place", "word"), "item")
