@@ -31,11 +31,37 @@ TRIGRAM_WEIGHT = 1 / 3
 PRIOR_PAGES = 10.0
 LEAST_PROBABILITY = 0.5
 
-HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
-
+# What opens a hidden part of a page, and what closes each kind.
+HIDDEN = re.compile(r"<(?:(!--)|(script|style)\b)", re.I)
+CLOSING = {kind: re.compile(end, re.I) for kind, end in (("!--", "-->"), ("script", r"</script\s*>"), ("style", r"</style\s*>"))}
 
 # Numbers, keys and addresses belong to no language.
-NO_WORD = re.compile(r"\S*[\d@]\S*")
+NO_WORD = re.compile(r"(?<!\S)[^\s\d@]*[\d@]\S*")
+
+
+def visible_text(markup: str) -> str:
+    """The page without tags, comments, scripts and styles, in one pass however broken it is.
+
+    A part that is never closed hides nothing beyond its own tag.
+    """
+    parts, at, unclosed = [], 0, set()
+    while (start := markup.find("<", at)) >= 0:
+        parts += [markup[at:start], " "]
+        end = -1
+        if hidden := HIDDEN.match(markup, start):
+            kind = (hidden[1] or hidden[2]).lower()
+            if kind not in unclosed:
+                closed = CLOSING[kind].search(markup, hidden.end())
+                end = closed.end() if closed else -1
+                if not closed:
+                    unclosed.add(kind)
+        if end < 0:
+            end = markup.find(">", start) + 1
+        if not end:
+            at = start
+            break
+        at = end
+    return "".join([*parts, markup[at:]])
 
 
 def _trigrams(text: str | None) -> np.ndarray:
@@ -94,7 +120,7 @@ def text_evidence(rows: DataFrame, model: np.ndarray, is_markup: bool) -> DataFr
                 logs = np.zeros((part.num_rows, len(names)))
                 for i, text in enumerate(part.column("text").to_pylist()):
                     if is_markup and text:
-                        text = html.unescape(HIDDEN.sub(" ", text))
+                        text = html.unescape(visible_text(text))
                     logs[i] = shared.value[_trigrams(text)].sum(axis=0) * TRIGRAM_WEIGHT
                 likely = np.exp(logs - logs.max(axis=1, keepdims=True))
                 likely = np.maximum(likely / likely.sum(axis=1, keepdims=True), 1e-12)
@@ -151,7 +177,10 @@ def fuse_evidence(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every web page, with text models from the labelled documents."""
+    """Language of every web page, with text models from the labelled documents.
+
+    Without labelled documents every page is of unknown language.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^@/?#]*@)?([^:/?#]+)", 1))
@@ -170,13 +199,16 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     ``lang`` is the declaration and ``source`` the host.  Text that no
     language model explains better than chance is rejected, as is text
-    without any evidence.
+    without any evidence.  If no document has a language label there is nothing
+    to judge by, and all are kept.
     """
+    languages = labelled_languages(docs)
+    if not languages:
+        return docs
     rows = docs.select(
         F.col("doc_id").cast("long").alias("id"), "text", F.lower("lang").alias("declared"),
         F.coalesce("source", F.lit("")).alias("host"), F.lit("").alias("suffix"),
     )
-    languages = labelled_languages(docs)
     found = fuse_evidence(stored(text_evidence(rows, trigram_model(docs, languages), is_markup=False), "languages"), languages)
     rejected = stored(found.where(F.col("language") == UNKNOWN).select(F.col("id").alias("doc_id")), "languages")
     return join_small(docs, rejected, "doc_id", "left_anti")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import product
@@ -10,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from retailscope.llm.document_mixing import occurrences, texts_log10
-from retailscope.llm.languages import keep_known_languages, page_languages
+from retailscope.llm.languages import NO_WORD, keep_known_languages, page_languages, visible_text
 from retailscope.llm.text_scores import score_texts
 from retailscope.llm.toxicity import document_toxicity, drop_toxic, score_documents, train_chain
 from tests.llm.rows import blank_separated, documents, ids, odd_texts, sentence
@@ -34,6 +35,22 @@ def test_only_unexplained_texts_are_rejected(spark, data_root):
     assert keep_known_languages(docs.where("false")).count() == 0
 
 
+def test_unlabelled_documents_are_kept(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(docs).count() == docs.count()
+
+
+def test_visible_text_of_broken_pages():
+    page = "a<b>c</b><!-- x > y -->d<SCRIPT src=q>if (a<b) z</script >e<style>f</STYLE>g<i h"
+    assert visible_text(page).split() == ["a", "c", "d", "e", "g", "<i", "h"]
+    assert visible_text("<!-- open <b>text</b>").split() == ["text"]
+    started = time.perf_counter()
+    for part in ("<div ", "<script>", "<!--", "<style>x", "<"):
+        visible_text(part * 100_000)
+    assert not NO_WORD.search("x" * 1_000_000)
+    assert time.perf_counter() - started < 2
+
+
 def test_every_labelled_language_is_kept(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     # Made-up texts of Russian syllables.
