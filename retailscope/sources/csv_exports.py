@@ -11,6 +11,9 @@ which broadcasts it while it is small, so a large file's lines stay spread.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +60,12 @@ def decode_export_lines(exports: DataFrame) -> DataFrame:
     )
 
 
-def _header(text: Column) -> Column:
-    """The field names of a header line, quoted or not, joined by commas."""
-    fields = F.from_csv(text, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.concat_ws(",", *[fields[name] for name in _FIELDS])
+def _is_header(text: Column) -> Column:
+    """Whether a line holds exactly the expected names, each in a field of its own, quoted or not."""
+    # The parser keeps a line in this column if it has more or fewer fields than expected.
+    fields = F.from_csv(text, f"{_CSV_SCHEMA}, broken STRING", {**_CSV_OPTIONS, "columnNameOfCorruptRecord": "broken"})
+    same = [F.coalesce(fields[name] == expected, F.lit(False)) for name, expected in zip(_FIELDS, CSV_HEADER.split(","))]
+    return reduce(and_, same) & fields["broken"].isNull()
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     header_ok = F.when(
         F.col("line_no") == 1,
-        F.when(_header(F.col("text")) == CSV_HEADER, F.lit(False)).otherwise(
+        F.when(_is_header(F.col("text")), F.lit(False)).otherwise(
             F.raise_error(F.concat(F.lit("unexpected CSV header in file "), F.col("file_name")))
         ),
     ).otherwise(F.lit(True))

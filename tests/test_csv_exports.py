@@ -40,7 +40,11 @@ def test_decoding_quoting_and_missing_tokens(spark):
     assert rows[("latin1.csv", 3)]["description"] is None and rows[("latin1.csv", 3)]["country"] is None
 
 
-def test_bad_header_fails_naming_the_file(spark):
-    df = frame(spark, {"broken.csv": [b"Invoice,Stock", b"1,2"]})
+@pytest.mark.parametrize("header", [
+    b"Invoice,Stock", CSV_HEADER.encode() + b",Note", CSV_HEADER.encode() + b",", CSV_HEADER.encode().replace(b"InvoiceNo,StockCode", b'"InvoiceNo,StockCode"'),
+    CSV_HEADER.encode().lower(), b"",
+])
+def test_bad_header_fails_naming_the_file(spark, header):
+    df = frame(spark, {"broken.csv": [header, b"1,2,3,4,5,6,7,8"]})
     with pytest.raises(Exception, match="broken.csv"):
         ingest_invoice_csv(df).collect()
