@@ -39,8 +39,8 @@ def keep_condition(prefix: str = CANCELLED_PREFIX) -> Column:
     return has_customer() & ~is_cancelled(prefix) & is_positive_line()
 
 
-def clean_invoice_lines(raw: DataFrame, formats=INVOICE_DATE_FORMATS, prefix: str = CANCELLED_PREFIX) -> DataFrame:
-    """Clean sales lines: the nine columns of :data:`CLEAN_COLUMNS`.
+def clean_invoice_lines(raw: DataFrame, formats=INVOICE_DATE_FORMATS, prefix: str = CANCELLED_PREFIX, also: tuple[str, ...] = ()) -> DataFrame:
+    """Clean sales lines: the columns ``also`` as they are, then the nine of :data:`CLEAN_COLUMNS`.
 
     The filters reach the Parquet scan as pushed filters.  The optimizer may
     also move later filters on the parsed date below the cleaning filter, so
@@ -57,6 +57,7 @@ def clean_invoice_lines(raw: DataFrame, formats=INVOICE_DATE_FORMATS, prefix: st
     ).otherwise(parsed)
     kept = raw.filter(keep).withColumn("__parsed", parse_local_datetime(text, formats))
     return kept.select(
+        *also,
         "invoice_no",
         "stock_code",
         "description",

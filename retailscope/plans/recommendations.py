@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.operators import associations, on_demand
 from retailscope.operators import recommend as rec
 from retailscope.plans.common import clean_lines
 from retailscope.sources import artifacts
@@ -62,6 +63,19 @@ def build_recommendations(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return rec.top_similar_items(m["edges"], m["ids"]), rec.product_catalogue(m["popular"])
 
 
+def similar_items_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar products for each requested one, out of everything ever sold."""
+    work_root(spark)
+    sold = on_demand.item_buyers(clean_lines(spark, data_dir)).checkpoint()
+    return on_demand.similar_items_on_demand(sold, read_product_requests(spark, data_dir))
+
+
+def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together on one invoice, as rules."""
+    work_root(spark)
+    return associations.association_rules(associations.invoice_baskets(clean_lines(spark, data_dir)).checkpoint())
+
+
 def build_item_recommendations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Compute and save the lists and catalogue, replacing the previous version in ``folder`` whole."""
     recs, catalogue = build_recommendations(spark, data_dir)

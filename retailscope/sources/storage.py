@@ -94,6 +94,13 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files in a folder, hidden ones left out."""
+    fs, p = _path(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return [name for name in found if not name.startswith((".", "_"))]
+
+
 class SavedTable:
     """A table folder with versioned, atomically committed contents.
 

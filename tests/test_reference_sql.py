@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from retailscope.operators import clean, features, incremental, profile, recommend, retention, sales, segment
+from retailscope.operators import clean, features, incremental, on_demand, profile, recommend, retention, sales, segment
 from retailscope.plans import cleaning, customers, recommendations
 from retailscope.plans import incremental as incremental_jobs
 from retailscope.plans import sales as sales_jobs
@@ -37,6 +37,7 @@ CASES = {
     "similar_items_for_top_item": (recommendations.similar_items_for_top_item, recommend.SIMILAR_ITEMS_FOR_TOP_ITEM_SQL),
     "product_catalogue": (recommendations.product_catalogue, recommend.PRODUCT_CATALOGUE_SQL),
     "serve_recommendation_requests": (recommendations.serve_recommendation_requests, recommend.SERVE_RECOMMENDATION_REQUESTS_SQL),
+    "similar_items_on_demand": (recommendations.similar_items_on_demand, on_demand.SIMILAR_ITEMS_ON_DEMAND_SQL),
     "customer_basket_recommendations": (recommendations.customer_basket_recommendations, recommend.CUSTOMER_BASKET_RECOMMENDATIONS_SQL),
     "top_countries_by_lines": (sales_jobs.top_countries_by_lines, sales.TOP_COUNTRIES_BY_LINES_SQL),
     "top_products_by_units": (sales_jobs.top_products_by_units, sales.TOP_PRODUCTS_BY_UNITS_SQL),
@@ -73,7 +74,7 @@ ODD_CASES = [
     "clean_invoice_lines", "cleaning_rule_counts", "duplicate_line_report", "column_profile", "customer_rfm",
     "rfm_histograms", "rfm_scaler", "popular_items", "item_cosine_similarity", "build_item_recommendations",
     "serve_recommendation_requests", "monthly_revenue", "invoice_spend_histogram", "validate_score_requests",
-    "score_requests_with_given_model", "segment_campaign_list", "cohort_retention", "repeat_purchase_interval",
+    "score_requests_with_given_model", "segment_campaign_list", "cohort_retention", "repeat_purchase_interval", "similar_items_on_demand",
 ]
 
 
