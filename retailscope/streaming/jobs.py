@@ -26,13 +26,19 @@ def start_clean_lines(lines: DataFrame, sink: str, checkpoint: str, available_no
     return _trigger(writer.outputMode("append"), available_now).start(sink)
 
 
+def _read_again(batch: DataFrame) -> None:
+    """Run a batch whose result is already saved: Spark still has to bring its own state up to date."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _replace_each_batch(table: SavedTable, shape):
     """foreachBatch body that publishes ``shape(batch)`` as the table's next version once per batch id."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         key = f"{batch_id:012d}"
-        if not table.is_committed(key):
-            table.commit(shape(batch), batch=key)
+        if table.is_committed(key):
+            return _read_again(batch)
+        table.commit(shape(batch), batch=key)
 
     return run
 
@@ -56,7 +62,7 @@ def _merge_updates(table: SavedTable, keys: list[str]):
     def run(batch: DataFrame, batch_id: int) -> None:
         key = f"{batch_id:012d}"
         if table.is_committed(key):
-            return
+            return _read_again(batch)
         base = table.before(key)
         if base is None:
             merged = batch

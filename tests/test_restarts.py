@@ -16,6 +16,7 @@ from retailscope.sources.storage import SavedTable
 from retailscope.sources.tables import read_invoice_lines
 from retailscope.streaming import jobs
 from retailscope.streaming.sources import landing_stream
+from tests.builders import raw_frame, raw_line
 
 
 def rows(df, order):
@@ -60,6 +61,27 @@ def test_incremental_jobs_resume_inside_a_day(spark, data_root, tmp_path, unit):
     assert rows(pairs.read(), ["description", "customer_id"]) == rows(want, ["description", "customer_id"])
 
 
+def test_a_delivery_split_over_runs_is_kept_whole(spark, data_root, tmp_path):
+    at = [dt.datetime(2023, 1, day, 12) for day in (1, 2)]
+    # Made-up lines; several share an arrival time, some are equal, and they land in three parts.
+    items = ["MUG", "MUG", "CUP", "JUG", "MUG", "CUP", "POT"]
+    landed = [raw_line(invoice=str(100 + i // 2), desc=item, customer=f"{i % 3}.0", ingested=at[i > 4]) for i, item in enumerate(items)]
+    landed.append(landed[0])
+    folder = str(tmp_path)
+    for seen in (landed[:2], landed[:4], landed[:4], landed):
+        raw = raw_frame(spark, seen)
+        features = incremental.merge_customer_feature_batches(spark, raw, folder, "day")
+        pairs = incremental.merge_interaction_batches(spark, raw, folder, "day")
+        lists = incremental.refresh_recommendation_batches(spark, raw, str(tmp_path / "lists"), "day")
+        clean = clean_invoice_lines(raw)
+        want = clean.groupBy("customer_id").agg(F.max("invoice_date"), F.count_distinct("invoice_no"), F.sum("total_price"))
+        assert rows(features.read(), ["customer_id"]) == rows(want, ["customer_id"])
+        assert pairs.read().agg(F.sum("lines")).first()[0] == len(seen)
+        model = rec.recommendation_model(clean)
+        got = artifacts.load_recommendations(spark, lists)["recommendations"]
+        assert rows(got, ["item", "rank"]) == rows(rec.top_similar_items(model["edges"], model["ids"]), ["item", "rank"])
+
+
 def test_refreshed_lists_resume_and_equal_a_full_build(spark, data_root, tmp_path):
     raw = read_invoice_lines(spark, os.path.join(data_root, "sf0.001")).filter(F.col("ingested_at") < F.lit(dt.datetime(2022, 2, 20)))
     for lines in (raw.filter(F.col("ingested_at") < F.lit(dt.datetime(2022, 2, 10, 12))), raw):
