@@ -155,3 +155,30 @@ def test_streams_resume_without_loss_or_repeats(spark, data_root, tmp_path):
     assert spark.read.parquet(sink).count() == want.count()
     assert rows(spark.read.parquet(sink), order) == rows(want, order)
     assert rows(month_table.read(), ["month_end"]) == rows(monthly_revenue(want), ["month_end"])
+
+
+STREAMS = {
+    "stream_clean_lines": None, "stream_monthly_revenue": "monthly_revenue", "stream_country_line_counts": "country_lines",
+    "stream_product_units": "product_units", "stream_score_requests": None, "stream_recommendation_lookups": None,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_jobs_go_on_in_their_folder(spark, data_root, tmp_path, name):
+    data, job = os.path.join(data_root, "sf0.001"), getattr(streams, name)
+    landing, folder = tmp_path / "landing", tmp_path / "kept"
+    table = {"stream_score_requests": "score_requests", "stream_recommendation_lookups": "product_requests"}.get(name, "invoice_lines")
+    if table != "invoice_lines":
+        read_invoice_lines(spark, data).write.parquet(str(landing / "invoice_lines.parquet"))
+    first, second = spark.read.parquet(f"{data}/{table}.parquet").randomSplit([0.5, 0.5], 1)
+    first.coalesce(1).write.parquet(str(landing / f"{table}.parquet"))
+    job(spark, str(landing), str(folder))
+    second.coalesce(1).write.mode("append").parquet(str(landing / f"{table}.parquet"))
+    got = job(spark, str(landing), str(folder)).collect()
+    if STREAMS[name]:
+        # The run stopped after saving its table but before Spark noted the batch.
+        notes = sorted((folder / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        notes[-1].unlink()
+        (notes[-1].parent / f".{notes[-1].name}.crc").unlink(missing_ok=True)
+    again = job(spark, str(landing), str(folder)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, got)) == sorted(map(str, job(spark, data).collect()))
