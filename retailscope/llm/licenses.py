@@ -4,7 +4,7 @@ Every pair of neighbouring words of a document is joined to the places where
 the pair stands in known notices.  Pairs that agree on the offset between
 document and notice vote for one diagonal; neighbouring diagonals are merged,
 so small changes to a notice do not hide it, and the covered share of the
-notice decides.
+notice decides.  Notices are whole licence texts and the sentences that name a licence.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailscope.llm.common import plain_words, read_documents, stored, text_rows
+from retailscope.llm.licence_texts import LICENCE_TEXTS
 
 # Short phrases that count wherever their words stand consecutively.
 PHRASES = {
@@ -55,34 +56,47 @@ def pair_hashes(words: list[bytes]) -> np.ndarray:
     return (sums[:-1] << np.uint64(32) | sums[1:]).view(np.int64)
 
 
-def _templates(spark: SparkSession) -> DataFrame:
-    """(pair, notice, label, is_phrase, place, n_pairs): where each pair stands in the notices."""
-    rows = [
-        (int(pair), text, label, is_phrase, place, len(text.split()) - 1)
-        for notices, is_phrase in ((PHRASES, True), (NOTICES, False))
-        for text, label in notices.items()
-        for place, pair in enumerate(pair_hashes(text.encode().split()))
+def _templates() -> list[tuple]:
+    """(pair, text, notice, label, is_phrase, place, n_pairs): where each pair of words stands in the notices."""
+    return [
+        (int(pair), f"{a.decode()} {b.decode()}", b" ".join(words).decode(), label, is_phrase, place, len(words) - 1)
+        for notices, is_phrase in ((PHRASES, True), (NOTICES | LICENCE_TEXTS, False))
+        for words, label in ((plain_words(text), label) for text, label in notices.items())
+        for place, (pair, a, b) in enumerate(zip(pair_hashes(words), words, words[1:]))
     ]
-    return spark.createDataFrame(rows, "pair long, notice string, label string, is_phrase boolean, place int, n_pairs int")
 
 
 def notice_votes(docs: DataFrame) -> DataFrame:
-    """Word pairs of every document that stand in a notice, and one row besides for each document."""
+    """Word pairs of every document that stand in a notice, and one row besides for each document.
+
+    Pairs are joined by their hashes, and the words themselves must be equal too.
+    """
+    templates = _templates()
+    known = np.unique(np.array([pair for pair, *_ in templates], np.int64))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_rows(batches):
             words = [plain_words(t) for t in texts]
+            counts = np.fromiter(map(len, words), np.int64, len(words))
+            sizes = np.maximum(counts, 1)  # a document without words keeps one row
+            flat = [word for own in words for word in own or [b""]]
+            starts = np.cumsum(sizes) - sizes
+            hashes = np.append(pair_hashes(flat), 0)
+            found = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+            found[starts + sizes - 1] = False  # the last word begins no pair
+            spelled = pa.array([f"{flat[i].decode()} {flat[i + 1].decode()}" for i in np.flatnonzero(found)], pa.string())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(doc_ids, pa.int64()),
-                "n_words": pa.array([len(w) for w in words], pa.int64()),
-                "pairs": pa.array([pair_hashes(w) for w in words], pa.list_(pa.int64())),
+                "doc_id": pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(words)), sizes))),
+                "n_words": pa.array(np.repeat(counts, sizes)), "at": pa.array((np.arange(len(flat)) - np.repeat(starts, sizes)).astype(np.int32)),
+                "pair": pa.array(hashes), "text": spelled.take(pa.array(np.cumsum(found) - 1, mask=~found)),
             })
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    every = rows.mapInArrow(pairs, "doc_id long, n_words long, pairs array<long>")
-    every = every.select("doc_id", "n_words", F.posexplode_outer("pairs").alias("at", "pair"))
-    voted = every.join(F.broadcast(_templates(docs.sparkSession)), "pair", "left")
-    return voted.where("notice is not null or at = 0 or at is null")
+    every = rows.mapInArrow(pairs, "doc_id long, n_words long, at int, pair long, text string")
+    places = docs.sparkSession.createDataFrame(
+        templates, "pair long, text string, notice string, label string, is_phrase boolean, place int, n_pairs int"
+    )
+    return every.join(F.broadcast(places), ["pair", "text"], "left").where("notice is not null or at = 0").drop("text")
 
 
 def notice_spans(votes: DataFrame) -> DataFrame:
@@ -123,7 +137,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
         F.max("score").alias("score"),
     )
-    every = votes.where("at = 0 or at is null").select("doc_id", "n_words").distinct()
+    every = votes.where("at = 0").select("doc_id", "n_words").distinct()
     return every.join(found, "doc_id", "left").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

@@ -6,6 +6,7 @@ import xxhash
 from retailscope.llm import near_duplicates
 from retailscope.llm.decontamination import contamination
 from retailscope.llm.fingerprints import compare_edited
+from retailscope.llm.licence_texts import LICENCE_TEXTS
 from retailscope.llm.licenses import PHRASES, scan_licenses
 from tests.llm.rows import blank_separated, documents, ids, odd_texts, plain, sentence
 
@@ -87,7 +88,7 @@ def test_contamination(spark):
 
 
 def test_licences(spark):
-    texts = odd_texts() + ["Released under the MIT License.", "the mit licence", "cc by cc by"]
+    texts = odd_texts() + ["cc ajccekta", "Released under the MIT License.", "the mit licence", "cc by cc by"]
     got = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
     for doc_id, text in ids(texts).items():
         words, at, labels = plain(text), [], set()
@@ -100,3 +101,18 @@ def test_licences(spark):
         assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(at), min(at, default=None), max(at, default=None))
         assert row.base_labels == ",".join(sorted(labels)) and labels <= set(filter(None, row.labels.split(",")))
     assert "mit" in got[7 * (len(texts) - 3) + 3].labels and got[7 * (len(texts) - 2) + 3].labels == ""
+
+
+def test_edited_licence_texts(spark):
+    texts = []
+    for text in LICENCE_TEXTS:
+        words = text.split()
+        del words[40], words[20:22]
+        words[10:10] = ["newly", "added"]
+        words[30] = "changed"
+        texts.append(f"{sentence(80, 50)} {' '.join(words)} {sentence(81, 30)}")
+    texts.append(" ".join(" ".join(LICENCE_TEXTS).split()[::-1]))
+    docs = documents(spark, texts)
+    got = [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()]
+    assert all(label in found.split(",") for label, found in zip(LICENCE_TEXTS.values(), got)) and got[-1] == ""
+    assert scan_licenses(docs.where("false")).count() == 0
