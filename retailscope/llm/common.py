@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_worker_memory() -> None:
+    """Drop the token cache that an earlier job may have left in this Python worker.
+
+    Spark reuses workers, and a job without tokens has no use for it.
+    """
+    tokens = sys.modules.get("retailscope.llm.tokens")
+    if tokens is not None:
+        tokens.piece_cache.cache_clear()
+
+
 def plain_words(text: str | None) -> list[bytes]:
     """Lower-case (A-Z) words of letters, digits and non-ASCII characters."""
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []

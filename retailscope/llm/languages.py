@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm.common import read_documents, salted_join, stored, text_rows
+from retailscope.llm.common import free_worker_memory, read_documents, salted_join, stored, text_rows
 from retailscope.operators.joins import join_small
 
 UNKNOWN = "und"
@@ -86,6 +86,7 @@ def trigram_model(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         totals = np.zeros((len(languages), SLOTS), np.int64)
         for langs, texts in text_rows(batches):
             for lang, text in zip(langs, texts):
@@ -114,6 +115,7 @@ def text_evidence(rows: DataFrame, model: np.ndarray, is_markup: bool) -> DataFr
     names = [f"p{i}" for i in range(model.shape[1])]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
