@@ -7,6 +7,8 @@ inside a daylight-saving gap keeps its wall-clock value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def parse_local_datetime(text: Column, formats=INVOICE_DATE_FORMATS) -> Column:
     return parsed
 
 
+def local_moment(moment: dt.datetime) -> Column:
+    """A literal date-time without a zone, to the second."""
+    return F.to_timestamp_ntz(F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
 def is_bad_date(text: Column, formats=INVOICE_DATE_FORMATS) -> Column:
     """True when the text is present but fits none of the layouts."""
     return text.isNotNull() & parse_local_datetime(text, formats).isNull()

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailscope.functions.dates import whole_days_between
+from retailscope.functions.dates import local_moment, whole_days_between
 from retailscope.operators.clean import CLEAN_LINES_CTE
 from retailscope.operators.sales import histogram, histogram_sql
 
@@ -32,6 +32,17 @@ def snapshot_date(clean: DataFrame, offset: str = "INTERVAL 24 HOURS") -> DataFr
     return clean.agg((F.max("invoice_date") + F.expr(offset)).alias("snapshot"))
 
 
+def invoice_sums(clean: DataFrame) -> DataFrame:
+    """One row per customer, invoice and date, with the sum of its lines.
+
+    RFM tables of any moment come out the same from these rows as from the
+    lines, so jobs that look at several moments save them and scan the lines once.
+    """
+    return clean.groupBy("customer_id", "invoice_no", "invoice_date").agg(
+        F.sum("total_price").cast("decimal(38,4)").alias("total_price")
+    )
+
+
 def _per_customer(clean: DataFrame) -> DataFrame:
     return clean.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
@@ -59,7 +70,7 @@ def customer_rfm(clean: DataFrame, snapshot: Column | None = None) -> DataFrame:
 
 def customer_rfm_as_of(clean: DataFrame, as_of: dt.datetime) -> DataFrame:
     """RFM as it stood at ``as_of`` (no zone): only dated lines strictly before it count."""
-    cutoff = F.to_timestamp_ntz(F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")), F.lit("yyyy-MM-dd HH:mm:ss"))
+    cutoff = local_moment(as_of)
     history = clean.filter(F.col("invoice_date") < cutoff)
     return customer_rfm(history, snapshot=cutoff)
 

@@ -377,8 +377,7 @@ def recommendation_model_from_interactions(interactions: DataFrame, max_items: i
 
 
 # Reference SQL (DuckDB) for the queries of this module.
-RECOMMENDER_CTE = f"""{CLEAN_LINES_CTE},
-pop AS (
+LISTS_CTE = """pop AS (
   SELECT description, count(*) AS lines FROM clean_lines WHERE description IS NOT NULL
   GROUP BY 1 ORDER BY lines DESC, description LIMIT 2000
 ),
@@ -414,6 +413,7 @@ recs AS (
     FROM candidates
   ) WHERE rank <= 5
 )"""
+RECOMMENDER_CTE = f"{CLEAN_LINES_CTE},\n{LISTS_CTE}"
 
 POPULAR_ITEMS_SQL = f"WITH {RECOMMENDER_CTE} SELECT rank, description, lines FROM popular"
 ITEM_CUSTOMER_MATRIX_SQL = f"WITH {RECOMMENDER_CTE} SELECT * FROM matrix"

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from retailscope.operators import clean, features, incremental, on_demand, profile, recommend, retention, sales, segment
-from retailscope.plans import cleaning, customers, recommendations
+from retailscope.operators import backtest, clean, features, incremental, on_demand, profile, recommend, retention, sales, segment, segment_changes
+from retailscope.plans import cleaning, customers, monitoring, recommendations
 from retailscope.plans import incremental as incremental_jobs
 from retailscope.plans import sales as sales_jobs
 from retailscope.plans import segments, streams
@@ -39,6 +39,8 @@ CASES = {
     "serve_recommendation_requests": (recommendations.serve_recommendation_requests, recommend.SERVE_RECOMMENDATION_REQUESTS_SQL),
     "similar_items_on_demand": (recommendations.similar_items_on_demand, on_demand.SIMILAR_ITEMS_ON_DEMAND_SQL),
     "customer_basket_recommendations": (recommendations.customer_basket_recommendations, recommend.CUSTOMER_BASKET_RECOMMENDATIONS_SQL),
+    "recommendation_backtest": (monitoring.recommendation_backtest, backtest.RECOMMENDATION_BACKTEST_SQL),
+    "segment_migration": (monitoring.segment_migration, segment_changes.SEGMENT_MIGRATION_SQL),
     "top_countries_by_lines": (sales_jobs.top_countries_by_lines, sales.TOP_COUNTRIES_BY_LINES_SQL),
     "top_products_by_units": (sales_jobs.top_products_by_units, sales.TOP_PRODUCTS_BY_UNITS_SQL),
     "monthly_revenue": (sales_jobs.monthly_revenue, sales.MONTHLY_REVENUE_SQL),
@@ -75,6 +77,7 @@ ODD_CASES = [
     "rfm_histograms", "rfm_scaler", "popular_items", "item_cosine_similarity", "build_item_recommendations",
     "serve_recommendation_requests", "monthly_revenue", "invoice_spend_histogram", "validate_score_requests",
     "score_requests_with_given_model", "segment_campaign_list", "cohort_retention", "repeat_purchase_interval", "similar_items_on_demand",
+    "recommendation_backtest", "segment_migration",
 ]
 
 
