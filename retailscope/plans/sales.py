@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.operators import sales
+from retailscope.operators import forecast, sales
 from retailscope.plans.common import clean_lines
+from retailscope.sources.storage import work_root
 
 
 def top_countries_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,10 @@ def invoice_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_monthly_demand(clean_lines(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each product should sell in the month after the last one with sales, which counts as a whole month."""
+    work_root(spark)
+    demand = sales.product_monthly_demand(clean_lines(spark, data_dir)).select("description", "month_end", "units")
+    return forecast.product_demand_forecast(demand.checkpoint())
