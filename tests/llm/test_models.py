@@ -10,7 +10,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from retailscope.llm.document_mixing import occurrences, texts_log10
+from retailscope.llm.context_mixing import Reader, count_branches, huffman_code
 from retailscope.llm.languages import NO_WORD, keep_known_languages, page_languages, visible_text
 from retailscope.llm.text_scores import score_texts
 from retailscope.llm.toxicity import document_toxicity, drop_toxic, score_documents, train_chain
@@ -86,18 +86,46 @@ def test_toxicity_job_scores_every_document(spark, data_root):
     assert document_toxicity(spark, data).count() == spark.read.parquet(f"{data}/documents.parquet").count()
 
 
-def test_words_of_a_text_share_one_probability():
-    table, weights = np.array([[0.5, 0.1], [0.39, 0.79], [0.1, 0.1]]), np.array([0.3, 0.7])
-    texts = list(product(range(4), repeat=3))  # Word 3 is a rare one, whose general probability is 0.01.
-    words, owners = np.array(texts).ravel(), np.repeat(np.arange(len(texts)), 3)
-    before, total = occurrences(words, owners)
-    assert [(b, n) for b, n in zip(before, total)] == [(t[:i].count(w), t.count(w)) for t in texts for i, w in enumerate(t)]
-    found = texts_log10(words, owners, before, words < 3, table, weights)
-    chances = [10**x * (0.01 if 3 in t else 1) for x, t in zip(found, texts)]
-    # Repeats of rare words pay only their share of the document's own words, so a little is left over.
-    assert 0.999 < sum(chances) <= 1
-    # Repeated words are likelier than under the classes alone.
-    assert chances[texts.index((1, 1, 1))] > 0.3 * 0.39**3 + 0.7 * 0.79**3
+def test_mixed_probabilities_of_all_texts_add_up_to_one():
+    code = huffman_code([5, 1, 3, 2])
+    counters = np.zeros((code.size, 2), np.int64)
+    count_branches(code, np.array([0, 2, 0, 3, 1, 0, 2, 3]), np.array([0, 0, 0, 0, 1, 1, 1, 1]), counters)
+    texts = list(product(range(4), repeat=4))
+    found = Reader(code, counters.astype(np.float32)).log10(np.ravel(texts), np.repeat(np.arange(len(texts)), 4), np.zeros(4 * len(texts), bool), len(texts))
+    assert math.isclose(sum(10**found), 1, rel_tol=1e-4)
+    assert found[texts.index((0, 2, 0, 3))] > found[texts.index((2, 0, 0, 3))]
+
+
+def test_long_texts_are_scored_alike_in_any_company():
+    symbols = np.random.default_rng(5).zipf(1.5, 90_000) % 50
+    code = huffman_code(np.bincount(symbols, minlength=50).tolist())
+    counters = np.zeros((code.size, 2), np.int64)
+    count_branches(code, symbols, np.zeros(len(symbols), np.int64), counters)
+    reader, held_out = Reader(code, counters.astype(np.float32)), np.zeros(len(symbols), bool)
+    alone = reader.log10(symbols[10:], np.zeros(len(symbols) - 10, np.int64), held_out[10:], 1)[0]
+    second = reader.log10(symbols, np.repeat([0, 1], [10, len(symbols) - 10]), held_out, 2)[1]
+    assert math.isclose(alone, second, rel_tol=1e-3)
+
+
+def test_shuffled_words_are_less_likely(spark):
+    # Made-up texts in which each word mostly decides the next.
+    pick = random.Random(11)
+    vocabulary = sentence(8, 60).split()
+
+    def ordered() -> list[str]:
+        at, words = pick.randrange(60), []
+        for _ in range(120):
+            words.append(vocabulary[at])
+            at = (7 * at + 3 + pick.randrange(2)) % 60
+        return words
+
+    texts = [ordered() for _ in range(200)]
+    mixed = [pick.sample(words, len(words)) for words in texts[100:]]
+    rows = [" ".join(words) for words in texts + mixed]
+    scores = {r.doc_id: r for r in score_texts(documents(spark, rows)).collect()}
+    pairs = [(scores[7 * i + 3], scores[7 * (i + 100) + 3]) for i in range(100, 200)]
+    assert all(real.score > shuffled.score for real, shuffled in pairs if real.held_out and shuffled.held_out)
+    assert sum(real.score > shuffled.score for real, shuffled in pairs) > 90
 
 
 def test_text_scores_beat_word_counts(spark, data_root):
