@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import forecast, sales
+from retailscope.operators.cancellations import trace_cancellations
 from retailscope.plans.common import clean_lines
 from retailscope.sources.storage import work_root
+from retailscope.sources.tables import read_invoice_lines
 
 
 def top_countries_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,8 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     work_root(spark)
     demand = sales.product_monthly_demand(clean_lines(spark, data_dir)).select("description", "month_end", "units")
     return forecast.product_demand_forecast(demand.checkpoint())
+
+
+def trace_cancellations_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sales each cancellation takes back, to state revenue and demand net of them."""
+    return trace_cancellations(read_invoice_lines(spark, data_dir), clean_lines(spark, data_dir))
