@@ -64,7 +64,7 @@ def trace_cancellations(raw: DataFrame, clean: DataFrame, formats=INVOICE_DATE_F
     description dated no later than itself, the latest first.  Units that no
     sale covers form a row with a null ``sale_invoice``.
 
-    Lines are added up per invoice before the one shuffle by customer and
+    Lines are added up per invoice before they are gathered by customer and
     product; products that a customer never returned stay out of Python.
     """
     returned = raw.where(has_customer() & is_cancelled() & (F.col("quantity") < 0)).select(
