@@ -6,6 +6,7 @@ from itertools import combinations
 
 from retailscope.operators.associations import association_rules, invoice_baskets
 from retailscope.operators.clean import clean_invoice_lines
+from retailscope.operators.cooccurrence import common_buyers
 from retailscope.operators.on_demand import item_buyers, similar_items_on_demand
 from tests.builders import raw_frame, raw_line
 
@@ -56,3 +57,20 @@ def test_requested_items_only(spark):
         expected += [(item, i + 1, other, len(buyers[item] & buyers[other])) for i, other in enumerate(best)]
     assert sorted((r.item, r.rank, r.recommended, r.co_buyers) for r in got) == sorted(expected)
     assert all(abs(r.similarity - r.co_buyers / (len(buyers[r.item]) * len(buyers[r.recommended])) ** 0.5) < 1e-12 for r in got)
+
+
+def test_common_buyers_between_blocks_of_items(spark):
+    pick = random.Random(8)
+    baskets = [(pick.sample(range(12), pick.choice([1, 3, 12])), pick.choice([1, 1, 1, -1])) for _ in range(60)]
+    rows = spark.createDataFrame(baskets, "items array<int>, sign int").repartition(3)
+    for side, blocks, wanted in ((12, 1, None), (5, 3, None), (5, 3, 1)):
+        got = {(r.x, r.y): r.co for r in common_buyers(rows, side, blocks, wanted).collect() if r.co}
+        counts = {(x, y): sum(sign for items, sign in baskets if x in items and y in items) for x in range(12) for y in range(x, 12)}
+        assert got == {pair: n for pair, n in counts.items() if n and pair[0] < side * (wanted or blocks)}
+
+
+def test_purchases_are_not_joined_with_each_other(spark, capsys):
+    sold = spark.range(300).selectExpr("concat('ITEM ', id) AS item", "'1' AS customer_id")
+    similar_items_on_demand(sold, sold.select("item").limit(1)).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("customer_id" in line for line in joins)
