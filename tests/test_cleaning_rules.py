@@ -3,8 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from retailscope.operators.clean import clean_invoice_lines, cleaning_rule_counts
-from tests.builders import raw_frame, raw_line
+from retailscope.operators.clean import clean_invoice_lines, cleaning_rule_counts, duplicate_line_report
+from tests.builders import LANDED_AT, raw_frame, raw_line
 
 
 def test_keep_rules_and_normalisation(spark):
@@ -56,3 +56,14 @@ def test_later_date_filter_does_not_parse_dropped_junk(spark):
     rows = [raw_line(), raw_line(invoice="C2", date="pending"), raw_line(invoice="3", customer=None, date="nope")]
     clean = clean_invoice_lines(raw_frame(spark, rows))
     assert clean.filter(F.col("invoice_date").isNotNull()).count() == 1
+
+
+def test_duplicates_are_found_by_hash_and_compared_whole(spark, capsys):
+    later = LANDED_AT + dt.timedelta(days=3)
+    rows = [raw_line(desc="CUP"), raw_line(desc="CUP"), raw_line(desc="CUP", ingested=later), raw_line(desc="JUG")]
+    # One value in neighbouring columns: equal hashes, other lines.
+    rows += [raw_line(customer="7", country=None), raw_line(customer=None, country="7")] + [raw_line(invoice=None, desc=None)] * 2
+    found = duplicate_line_report(raw_frame(spark, rows))
+    assert sorted((r.description or "", r.copies, r.deliveries) for r in found.collect()) == [("", 2, 1), ("CUP", 3, 2)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out  # single lines are left out before lines are moved
