@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,25 @@ def test_refreshed_lists_resume_and_equal_a_full_build(spark, data_root, tmp_pat
     assert rows(got, ["item", "rank"]) == rows(want, ["item", "rank"])
 
 
+def test_common_buyers_follow_items_that_become_popular(spark, tmp_path):
+    pick = random.Random(3)
+    sales = [(day, str(pick.randrange(9)), f"ITEM {pick.randrange(4) + day // 2}") for day in range(1, 6) for _ in range(25)]
+    raw = raw_frame(spark, [raw_line(customer=f"{c}.0", desc=item, ingested=dt.datetime(2023, 1, day)) for day, c, item in sales])
+    counts, popular = SavedTable(spark, str(tmp_path / "counts")), set()
+
+    def check(key, interactions):
+        incremental.keep_co_buyers(key, interactions, counts, max_items=3)
+        names = {r.item: r.description for r in counts.read("items").collect()}
+        popular.add(frozenset(names.values()))
+        seen = [s for s in sales if s[0] <= len(counts.committed_batches())]
+        buyers = {i: {c for _, c, item in seen if item == name} for i, name in names.items()}
+        want = {(x, y): len(buyers[x] & buyers[y]) for x in buyers for y in buyers if x <= y and buyers[x] & buyers[y]}
+        assert {(r.x, r.y): r.co for r in counts.read().collect()} == want
+
+    incremental.merge_interaction_batches(spark, raw, str(tmp_path), "day", on_commit=check)
+    assert len(counts.committed_batches()) == 5 and len(popular) > 1
+
+
 def test_crashed_commit_leaves_previous_version(spark, tmp_path):
     t = SavedTable(spark, str(tmp_path / "t"))
     t.commit(spark.range(3))
