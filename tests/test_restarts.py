@@ -112,6 +112,17 @@ def test_common_buyers_follow_items_that_become_popular(spark, tmp_path):
     assert len(counts.committed_batches()) == 5 and len(popular) > 1
 
 
+def test_interactions_of_a_batch_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "INTERACTION_PIECES", 3)
+    raw = raw_frame(spark, [raw_line(desc=item, ingested=dt.datetime(2023, 1, day)) for day in range(1, 6) for item in ("CUP", f"ITEM {day}")])
+    pieces = []
+    table = incremental.merge_interaction_batches(
+        spark, raw, str(tmp_path), "day", on_commit=lambda key, table: pieces.append(len(table.latest()["parts"][SavedTable.DEFAULT_PART]))
+    )
+    assert pieces == [1, 2, 3, 1, 2]
+    assert rows(table.read().select("description", "lines"), ["description"]) == [("CUP", 5)] + [(f"ITEM {day}", 1) for day in range(1, 6)]
+
+
 def test_crashed_commit_leaves_previous_version(spark, tmp_path):
     t = SavedTable(spark, str(tmp_path / "t"))
     t.commit(spark.range(3))
