@@ -27,8 +27,12 @@ from retailscope.operators.joins import join_small
 
 PASSAGE_BYTES = 50
 GROUP_BYTES = 18
-# Repeated keys up to this many are sent to all tasks (9 bytes each); more are joined.
-BROADCAST_KEYS = 8_000_000
+# Repeated keys up to this many are marked in a table that all tasks get; more are joined.
+BROADCAST_KEYS = 1 << 28
+# The table has 16 to 32 bits per key, but no more than 2 to this power (64 MB).
+TABLE_BITS = 29
+# Bits of a key from which its places in the table are read.
+PLACE_SHIFTS = (15, 32)
 # Keys in more segments than this are split: each of their strings gets a key of its own.
 COMMON_SEGMENTS = 2_000
 # Bytes looked at together: small enough for a processor's cache.
@@ -189,6 +193,41 @@ def repeated_keys(rows: DataFrame, length: int, group: int) -> DataFrame:
     return counted.where("first < last").select("key", (F.col("n") > COMMON_SEGMENTS).alias("common"))
 
 
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+def marked_keys(repeated: DataFrame, n: int) -> np.ndarray:
+    """A table [part, byte] of bits: each repeated key marks two places in one part.
+
+    Both places of another key may be marked by chance.  Its segments are then
+    compared for nothing, but no repeat is lost.
+    """
+    n_parts = 1 << min(max((16 * n).bit_length(), 15), TABLE_BITS) - 15
+    part = F.col("key").bitwiseAND(F.lit(n_parts - 1))
+    places = [F.shiftright("key", shift).bitwiseAND(F.lit((1 << 15) - 1)) for shift in PLACE_SHIFTS]
+    # Keys are dealt before they are marked, so each part of the table is made once.
+    dealt = repeated.select("key", part.alias("part")).repartition("part")
+    parts = dealt.groupBy("part").agg(*[F.bitmap_construct_agg(place).alias(f"bits{i}") for i, place in enumerate(places)]).toArrow()
+    table = np.zeros((n_parts, 1 << 12), np.uint8)
+    for number, *marks in zip(*parts.columns):
+        for bits in marks:
+            table[number.as_py()] |= np.frombuffer(bits.as_buffer(), np.uint8)
+    return table
+
+
+def are_marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have both their places marked."""
+    parts, found = keys & np.uint64(len(table) - 1), np.uint8(1)
+    for shift in PLACE_SHIFTS:
+        place = keys >> np.uint64(shift) & np.uint64((1 << 15) - 1)
+        found = found & table[parts, place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
+    return found.astype(bool)
+
+
 def _with_own_keys(rows: DataFrame, repeated: DataFrame, length: int, group: int) -> DataFrame:
     """Documents with the repeated keys that occur in them, for more keys than tasks can hold."""
 
@@ -215,11 +254,10 @@ def repeated_segments(rows: DataFrame, length: int, group: int) -> DataFrame:
     """
     repeated = stored(repeated_keys(rows, length, group), "repeated-passages")
     given = None
-    if repeated.count() <= BROADCAST_KEYS:
-        found = repeated.toArrow()
-        keys = found.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        given = rows.sparkSession.sparkContext.broadcast((keys[order], found.column("common").to_numpy()[order]))
+    n_keys = repeated.count()
+    if n_keys <= BROADCAST_KEYS:
+        split = repeated.where("common").select("key").toArrow().column("key").to_numpy()
+        given = rows.sparkSession.sparkContext.broadcast((marked_keys(repeated, n_keys), np.sort(split.view(np.uint64))))
     else:
         rows = _with_own_keys(rows, repeated, length, group)
 
@@ -227,19 +265,16 @@ def repeated_segments(rows: DataFrame, length: int, group: int) -> DataFrame:
         known: dict[bytes, int] = {}
         for ranks, versions, texts, *own in _texts(batches):
             if given is not None:
-                wanted, common = given.value
+                table, common = given.value
             else:
-                wanted, places = np.unique(np.array([k for keys in own[0] for k in keys], np.int64).view(np.uint64), return_index=True)
-                common = np.array([c for flags in own[1] for c in flags], bool)[places]
-            if not len(wanted):
-                continue
+                found = np.array([k for keys in own[0] for k in keys], np.int64).view(np.uint64)
+                wanted, common = np.unique(found), np.unique(found[np.array([c for flags in own[1] for c in flags], bool)])
             out: list[tuple] = []
             for number, at, part, starts, stops, keys in keyed_segments(texts, length, group):
                 rank, version = ranks[number], versions[number]
-                places = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
-                hits = np.flatnonzero(wanted[places] == keys)
+                hits = np.flatnonzero(are_marked(table, keys) if given is not None else _among(keys, wanted))
                 pieces = []
-                for start, stop, key, split in zip(starts[hits].tolist(), stops[hits].tolist(), keys[hits].view(np.int64).tolist(), common[places[hits]].tolist()):
+                for start, stop, key, split in zip(starts[hits].tolist(), stops[hits].tolist(), keys[hits].view(np.int64).tolist(), _among(keys[hits], common).tolist()):
                     if split:
                         pieces += [(i, i + 1, None) for i in range(start, stop)]
                     else:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from retailscope.llm import repeated_passages
-from retailscope.llm.repeated_passages import drop_repeated_passages, shared_prefixes, sorted_suffixes, string_keys
+from retailscope.llm.repeated_passages import are_marked, drop_repeated_passages, marked_keys, shared_prefixes, sorted_suffixes, string_keys
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -47,6 +47,17 @@ def test_repeats_match_brute_force(spark, monkeypatch, limits):
     assert sorted(got) == expected
 
 
+def test_table_of_repeated_keys_is_small_and_misses_none(spark, monkeypatch):
+    keys, others = np.random.default_rng(3).integers(0, 2**63, (2, 20_000), np.uint64)
+    repeated = spark.createDataFrame([(k,) for k in keys.view(np.int64).tolist()], "key long")
+    table = marked_keys(repeated, len(keys))
+    assert table.nbytes <= 4 * len(keys)
+    assert are_marked(table, keys).all() and are_marked(table, others).mean() < 0.03
+    monkeypatch.setattr(repeated_passages, "TABLE_BITS", 16)
+    table = marked_keys(repeated, len(keys))
+    assert table.nbytes == 2**13 and are_marked(table, keys).all()
+
+
 def test_equal_ids_and_empty_tables(spark):
     text = sentence(70, 40)
     docs = spark.createDataFrame([(1, text), (1, text), (1, text + " more"), (None, text), (2, None)], "doc_id long, text string")
