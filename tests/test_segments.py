@@ -51,6 +51,16 @@ def test_silhouette_exact_and_sampled_match_brute_force(spark):
     assert part["sampled"] == 90 and abs(part["silhouette"] - want) < 0.1
 
 
+def test_each_distance_counts_for_both_points():
+    pick = np.random.default_rng(8)
+    left, right = pick.normal(size=(150, 3)), pick.normal(size=(2100, 3))
+    left[:5] = right[:5]
+    groups, others = pick.integers(0, 3, len(left)), pick.integers(0, 3, len(right))
+    whole = np.sqrt(((left[:, None] - right[None]) ** 2).sum(axis=2))
+    want = np.vstack([np.stack([whole[:, others == c].sum(axis=1) for c in range(3)], 1), np.stack([whole[groups == c].sum(axis=0) for c in range(3)], 1)])
+    assert np.allclose(silhouette._sums_both_ways(left, groups, right, others, 3), want, rtol=1e-12)
+
+
 def test_silhouette_needs_two_clusters(spark):
     df = points_frame(spark, blobs()[:10], np.zeros(10, dtype=int))
     with pytest.raises(ValueError):
