@@ -10,6 +10,8 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from retailscope.llm import text_scores
+from retailscope.llm.bit_mixing import ORDERS, count_bits
 from retailscope.llm.context_mixing import Reader, count_branches, huffman_code
 from retailscope.llm.languages import NO_WORD, keep_known_languages, page_languages, visible_text
 from retailscope.llm.text_scores import score_texts
@@ -128,6 +130,15 @@ def test_shuffled_words_are_less_likely(spark):
     assert sum(real.score > shuffled.score for real, shuffled in pairs) > 90
 
 
+def test_every_distinct_word_teaches_spelling(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "LEARNED_TOGETHER", 4_000)
+    words = [f"w{i * 7919}".encode() for i in range(12_000)]
+    known = spark.createDataFrame([(w,) for w in words], "word binary")
+    fits = text_scores.fit_spelling(known, count_bits(words))
+    assert len(fits) == 3 and all(weights.shape == (32, len(ORDERS)) for weights, _ in fits)
+    assert sum(right.sum() for _, right in fits) == 8 * sum(len(w) + 1 for w in words)
+
+
 def test_text_scores_beat_word_counts(spark, data_root):
     scores = score_texts(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")).where("held_out")
     score, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
