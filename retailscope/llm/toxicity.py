@@ -31,6 +31,8 @@ INNER_STEPS = 12
 # errors.  It falls with the sixth power of the errors, so rare telling terms
 # count while the many others cannot explain the labels by chance.
 PENALTY = 0.05
+# Term occurrences summed at a time, so that fitting needs little memory beside the occurrences.
+SUMMED_TOGETHER = 1 << 18
 # Letters of the word beginnings that count as terms of their own.
 BEGINNINGS = (5, 7)
 CATEGORIES = ("low_quality", "toxic")
@@ -68,10 +70,19 @@ class ToxicityChain:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+def _sums(groups: np.ndarray, values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Sum of ``values[places]`` in each of ``size`` groups."""
+    total = np.zeros(size)
+    for at in range(0, len(groups), SUMMED_TOGETHER):
+        part = slice(at, at + SUMMED_TOGETHER)
+        total += np.bincount(groups[part], values[places[part]], size)
+    return total
+
+
 def _penalties(rows: np.ndarray, words: np.ndarray, n_words: int, target: np.ndarray) -> np.ndarray:
     """Penalty per word: the surer its presence raises the odds of the category, the lower."""
-    inside = np.bincount(words, target[rows], n_words) + 0.5
-    outside = np.bincount(words, minlength=n_words) - inside + 1
+    inside = _sums(words, target, rows, n_words) + 0.5
+    outside = _sums(words, np.ones(len(target)), rows, n_words) - inside + 1
     odds = np.log(inside / outside) - np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5))
     return PENALTY * (3 / np.maximum(odds / np.sqrt(1 / inside + 1 / outside), 0.1)) ** 6
 
@@ -86,10 +97,10 @@ def _fit(rows: np.ndarray, words: np.ndarray, n: int, n_words: int, extra: np.nd
     columns = np.column_stack([extra, np.ones(n)])
 
     def odds_of(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, weights[words], n) + columns @ weights[n_words:]
+        return _sums(rows, weights, words, n) + columns @ weights[n_words:]
 
     def sums_of(values: np.ndarray, squared: bool = False) -> np.ndarray:
-        return np.concatenate([np.bincount(words, values[rows], n_words), (columns**2 if squared else columns).T @ values])
+        return np.concatenate([_sums(words, values, rows, n_words), (columns**2 if squared else columns).T @ values])
 
     weights = np.zeros(len(penalties))
     weights[-1] = np.log((target.sum() + 0.5) / (n - target.sum() + 0.5))
@@ -129,10 +140,10 @@ def fit_chain(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, vocabular
             odds = np.zeros(n)
             for held in range(FOLDS):
                 train = fold != held
-                place = np.cumsum(train) - 1
+                place = np.cumsum(train, dtype=np.int32) - 1
                 inside = train[rows]
                 part = _fit(place[rows[inside]], words[inside], train.sum(), n_words, unseen[train], target[train])
-                every = np.bincount(rows, part[words], n) + unseen @ part[n_words:-1] + part[-1]
+                every = _sums(rows, part, words, n) + unseen @ part[n_words:-1] + part[-1]
                 odds[~train] = every[~train]
             unseen = np.column_stack([unseen, np.clip(odds, -8, 8)])
     return chain
@@ -175,8 +186,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     table = listed.mapInArrow(number, schema).toArrow().sort_by("doc_id").combine_chunks()
     if not table.num_rows:
         return None
-    rows = np.repeat(np.arange(table.num_rows), pc.list_value_length(table["words"]).to_numpy())
-    flat = pc.list_flatten(table["words"]).to_numpy().astype(np.int64)
+    rows = np.repeat(np.arange(table.num_rows, dtype=np.int32), pc.list_value_length(table["words"]).to_numpy())
+    flat = pc.list_flatten(table["words"]).to_numpy()
     return fit_chain(rows, flat, np.column_stack([table[c].to_numpy() for c in categories]), vocabulary, categories)
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
@@ -15,7 +16,7 @@ from retailscope.llm.bit_mixing import ORDERS, count_bits
 from retailscope.llm.context_mixing import Reader, count_branches, huffman_code
 from retailscope.llm.languages import NO_WORD, keep_known_languages, page_languages, visible_text
 from retailscope.llm.text_scores import score_texts
-from retailscope.llm.toxicity import document_toxicity, drop_toxic, score_documents, train_chain
+from retailscope.llm.toxicity import _fit, document_toxicity, drop_toxic, score_documents, train_chain
 from tests.llm.rows import blank_separated, documents, ids, odd_texts, sentence
 
 
@@ -83,6 +84,17 @@ def test_rare_toxic_words_count(spark):
     assert {r.doc_id for r in scores} == {7 * i + 3 for i in range(56)}
 
 
+def test_fitting_needs_little_memory_beside_the_occurrences():
+    pick = np.random.default_rng(5)
+    n, n_words, found = 2_000, 5_000, 1_500_000
+    rows, words = np.sort(pick.integers(0, n, found, np.int32)), pick.integers(0, n_words, found, np.int32)
+    tracemalloc.start()
+    weights = _fit(rows, words, n, n_words, np.zeros((n, 0)), (np.arange(n) % 3 == 0).astype(float))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isfinite(weights).all() and most < rows.nbytes + words.nbytes
+
+
 def test_toxicity_job_scores_every_document(spark, data_root):
     data = f"{data_root}/sf0.001"
     assert document_toxicity(spark, data).count() == spark.read.parquet(f"{data}/documents.parquet").count()
