@@ -1,6 +1,7 @@
 """Association rules and similar items on demand against brute force."""
 
 import random
+import time
 from fractions import Fraction
 from itertools import combinations
 
@@ -39,6 +40,15 @@ def test_every_rule_that_reaches_the_limits(spark):
     assert association_rules(invoice_baskets(clean_invoice_lines(raw_frame(spark, rows[:0])))).count() == 0
 
 
+def test_time_hardly_grows_with_how_baskets_differ(spark):
+    taken = "transform(sequence(0, 79), i -> if(xxhash64(id, i) % 2 = 0, concat('ITEM ', i), null))"
+    baskets = spark.range(0, 100_000, 1, 8).selectExpr(f"array_compact({taken}) AS items").localCheckpoint()
+    started = time.perf_counter()
+    assert association_rules(baskets, Fraction(2, 5)).count() == 0
+    assert association_rules(baskets, Fraction(1, 5)).count() == 80 * 79
+    assert time.perf_counter() - started < 30
+
+
 def test_requested_items_only(spark):
     pick = random.Random(6)
     names = [f"{c}{n}" for c in "AaÉ" for n in range(6)] + ["ALONE"]
