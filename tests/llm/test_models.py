@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from retailscope.llm import text_scores
-from retailscope.llm.bit_mixing import ORDERS, count_bits
+from retailscope.llm.bit_mixing import ORDERS, SpellingModel, count_bits, fit_mixing, leans_if_new
 from retailscope.llm.context_mixing import Reader, count_branches, huffman_code
 from retailscope.llm.languages import NO_WORD, keep_known_languages, page_languages, visible_text
 from retailscope.llm.text_scores import score_texts
@@ -151,6 +151,18 @@ def test_every_distinct_word_teaches_spelling(spark, monkeypatch):
     assert sum(right.sum() for _, right in fits) == 8 * sum(len(w) + 1 for w in words)
 
 
+def test_learning_to_spell_takes_little_longer_than_spelling():
+    words = [f"w{i * 7919}".encode() for i in range(40_000)]
+    counters = count_bits(words)
+    model = SpellingModel(counters, [])
+    leans, times = leans_if_new(counters), []
+    for step in (model.log10, lambda some: fit_mixing(leans, some)):
+        started = time.process_time()
+        step(words)
+        times.append(time.process_time() - started)
+    assert times[1] < 6 * times[0]
+
+
 def test_text_scores_beat_word_counts(spark, data_root):
     scores = score_texts(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")).where("held_out")
     score, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
