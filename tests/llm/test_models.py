@@ -121,6 +121,21 @@ def test_long_texts_are_scored_alike_in_any_company():
     assert math.isclose(alone, second, rel_tol=1e-3)
 
 
+def test_texts_that_have_ended_do_not_slow_down_a_long_one():
+    symbols = np.random.default_rng(6).zipf(1.5, 28_000) % 50
+    code = huffman_code(np.bincount(symbols, minlength=50).tolist())
+    counters = np.zeros((code.size, 2), np.int64)
+    count_branches(code, symbols, np.zeros(len(symbols), np.int64), counters)
+    reader, owners = Reader(code, counters.astype(np.float32)), np.append(np.zeros(20_000, np.int64), 1 + np.arange(8_000) // 2)
+    times = []
+    for part in (slice(0, 20_000), slice(20_000, None), slice(None)):
+        some = owners[part] - owners[part][0]
+        started = time.process_time()
+        reader.log10(symbols[part], some, np.zeros(len(some), bool), int(some[-1]) + 1)
+        times.append(time.process_time() - started)
+    assert times[2] < 3 * (times[0] + times[1])
+
+
 def test_shuffled_words_are_less_likely(spark):
     # Made-up texts in which each word mostly decides the next.
     pick = random.Random(11)
